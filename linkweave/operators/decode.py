@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.functions import charset as C
+from linkweave.session import ship_package
 
 
 def decode_pages(fetched: DataFrame, body: str = "body",
@@ -19,6 +20,7 @@ def decode_pages(fetched: DataFrame, body: str = "body",
     utf-8; unknown names count as absent.  Ill-formed bytes become U+FFFD, one
     per maximal ill-formed subsequence.
     """
+    ship_package(fetched.sparkSession)
     chosen = C.with_charset(fetched.filter(F.col(body).isNotNull()), body, content_type)
     return chosen.select(
         *[c for c in fetched.columns if c != body or keep_body],

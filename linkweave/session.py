@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep state write below this folder, which on a
     cluster must be shared storage that survives the loss of an executor.
+    Only a local-mode session without the setting gets a fresh temporary
+    folder.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
@@ -47,6 +50,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # Local mode is one machine, so a local folder is shared by every
+        # executor thread; on a cluster the setting must name shared storage.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linkweave-ckpt-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -57,3 +65,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/linkweave/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``linkweave`` importable in executors' Python workers.
+
+    Steps that run Python on executors (pandas UDFs, ``mapInPandas``,
+    ``foreachPartition``) call this.  The package is zipped once per
+    application and distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="linkweave-pkg-"), "linkweave.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -29,3 +29,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def stream_source_path(folder: str, name: str) -> str:
+    """Path pattern for reading table ``name`` as a file stream.
+
+    A stream source must be a folder or a glob; the pattern below matches the
+    table whether it is stored as one file or as a folder of files.
+    """
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
