@@ -3,9 +3,9 @@
 Each iteration is a DataFrame join and aggregate.  The edge table is
 hash-partitioned once by its join key and persisted, so an iteration only
 shuffles the small per-node state.  State is checkpointed to the shared
-checkpoint folder every iteration: that cuts the lineage (plans stay small
-however many iterations run) and means a lost executor costs one iteration,
-not the whole computation.
+checkpoint folder at regular intervals: that cuts the lineage (plans stay
+small however many iterations run) and means a lost executor costs at most
+one interval, not the whole computation.
 """
 
 from __future__ import annotations
@@ -23,13 +23,19 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-12, max_iterations: int = 1000) -> DataFrame:
+              tolerance: float = 1e-12, max_iterations: int = 2000) -> DataFrame:
     """PageRank to convergence.
 
     ``nodes`` has ``url``; ``edges`` has distinct ``src_url``, ``dst_url``
     between nodes, no self loops.  r(v) = (1-d)/N + d * (sum over u->v of
     r(u)/out(u) + sum over dangling u of r(u)/N), from r = 1/N, until the total
     absolute change is below ``tolerance``.  Returns url, rank.
+
+    Each step is one join of the state with the edges (hash-partitioned by
+    source once and persisted), one aggregate by target and one join back to
+    the state.  The new state is checkpointed to the shared checkpoint
+    folder, which cuts the lineage and bounds what an executor loss can cost;
+    one small aggregate on it gives the change and the next dangling mass.
     """
     spark = nodes.sparkSession
     n = nodes.count()
@@ -44,11 +50,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     dangling_flag = (nodes.select("url")
                      .join(out_degree.select(F.col("src_url").alias("url")), "url", "left_anti")
                      .select("url", F.lit(True).alias("dangling")))
-    state = (nodes.select("url").join(dangling_flag, "url", "left")
-             .select("url", F.coalesce("dangling", F.lit(False)).alias("dangling"),
-                     F.lit(1.0 / n).alias("rank"))
-             .repartition(parts, "url"))
-    state = _cut(state)
+    state = _cut(nodes.select("url").distinct().join(dangling_flag, "url", "left")
+                 .select("url", F.coalesce("dangling", F.lit(False)).alias("dangling"),
+                         F.lit(1.0 / n).alias("rank"))
+                 .repartition(parts, "url"))
     dangling_mass = state.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     try:
@@ -58,11 +63,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                        .groupBy(F.col("dst_url").alias("url"))
                        .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
             teleport = base + damping * dangling_mass / n
-            new_state = (state.join(contrib, "url", "left")
-                         .select("url", "dangling", F.col("rank").alias("old"),
-                                 (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0)))
-                                 .alias("rank")))
-            new_state = _cut(new_state)
+            new_state = _cut(state.join(contrib, "url", "left")
+                             .select("url", "dangling", F.col("rank").alias("old"),
+                                     (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0)))
+                                     .alias("rank")))
             stats = new_state.agg(
                 F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
                 F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling")).first()

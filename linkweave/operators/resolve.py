@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from linkweave.functions import urls as U
 
 
+def fence(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pass ``columns`` through a one-row generator (``inline``).
+
+    Filters on a column cannot move below the generator that produces it, so
+    a later filter on, say, ``link != ''`` stays above this point instead of
+    being pushed down through the staged projections, where substituting
+    each stage's definition would copy the whole resolution expression into
+    the filter many times over.  The generator emits exactly one row per row.
+    """
+    others = [c for c in df.columns if c not in columns]
+    packed = F.array(F.struct(*[F.col(c).alias(c) for c in columns]))
+    return df.select(*others, F.inline(packed)).select(*df.columns)
+
+
 def with_reference_resolved(df: DataFrame, base: str, ref: Column, out: str,
                             base_parts: str | None = None) -> DataFrame:
     """Add ``out``: ``ref`` resolved against column ``base`` (RFC 3986 5.2).
@@ -51,7 +65,7 @@ def resolve_links_standard(anchors: DataFrame, base: str = "base_url",
     base_scheme = U.parts_of_split(F.col("_base_parts"))["scheme"]
     link = F.when(F.col(href).isNull() | F.col(base).isNull(), F.lit(None).cast("string")) \
         .otherwise(U.kept_or_empty(F.col("_resolved"), base_scheme))
-    return df.withColumn(out, link).drop("_base_parts", "_resolved")
+    return fence(df.withColumn(out, link).drop("_base_parts", "_resolved"), [out])
 
 
 def resolve_links_prefix(anchors: DataFrame, url: str = "url",
