@@ -196,9 +196,7 @@ def read_counts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     the rows of counted_links (nulls and repeats as they are)."""
     target = url or private_database_url()
     props = {"driver": DERBY_DRIVER} if target.startswith("jdbc:derby") else {}
-    rows = _table(spark, folder).select("link", F.col("count").cast("int"))
-    (rows.write.mode("append").option("createTableColumnTypes", J.COLUMN_TYPES)
-     .jdbc(target, table, properties=props))
+    J.fill_table(_table(spark, folder), target, table, props)
     return J.read_counts(spark, target, table, props, num_partitions).select("link", "count")
 
 
@@ -216,10 +214,111 @@ def load_counts_to_sql(spark: SparkSession, folder: str, run_id: str | None = No
     run = _run(saved, run_id)
     target = url or private_database_url()
     props = {"driver": DERBY_DRIVER} if target.startswith("jdbc:derby") else {}
-    initial = _table(spark, folder).select("link", F.col("count").cast("int"))
-    (initial.write.mode("append").option("createTableColumnTypes", J.COLUMN_TYPES)
-     .jdbc(target, table, properties=props))
+    J.fill_table(_table(spark, folder), target, table, props)
     rows = saved.filter(F.col("run_id") == run).select("link", "count")
     rejected = J.append_once(rows, target, table, f"run-{run}", props)
     rejected.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "rejected"))
     return J.read_counts(spark, target, table, props).select("link", "count")
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for tests.  The
+# run is the one with the most saved rows, ties to the later run.
+_BUSIEST_SAVED_RUN_SQL = ("(SELECT run_id FROM saved_counts GROUP BY run_id "
+                          "ORDER BY count(*) DESC, run_id DESC LIMIT 1)")
+_RUN_ROWS_SQL = f"(SELECT link, count FROM saved_counts WHERE run_id = {_BUSIEST_SAVED_RUN_SQL})"
+
+COUNT_ROWS_SQL = "SELECT count(*) AS n_rows FROM counted_links"
+
+TOP_LINKS_SQL = """
+SELECT row_number() OVER (ORDER BY count DESC NULLS LAST, link ASC NULLS LAST) AS rank, link, count
+FROM counted_links ORDER BY count DESC NULLS LAST, link ASC NULLS LAST LIMIT 10
+"""
+
+SQL_DUPLICATE_LOADS_SQL = """
+SELECT link, count, count(*) AS n_copies FROM counted_links
+GROUP BY link, count HAVING count(*) >= 2
+"""
+
+OVERSIZED_LINK_QUARANTINE_SQL = """
+SELECT run_id, link, count,
+       CASE WHEN link IS NULL THEN 'null_link'
+            WHEN length(link) > 500 THEN 'too_long'
+            WHEN count IS NULL THEN 'null_count'
+            ELSE 'count_range' END AS reason,
+       length(link) AS link_length
+FROM saved_counts
+WHERE link IS NULL OR length(link) > 500 OR count IS NULL
+   OR count < -2147483648 OR count > 2147483647
+"""
+
+CAST_COUNTS_SQL = f"SELECT link, CAST(count AS INTEGER) AS count FROM {_RUN_ROWS_SQL}"
+
+DIFF_COUNTS_SQL = f"""
+SELECT link, CAST(count AS BIGINT) AS count FROM {_RUN_ROWS_SQL}
+EXCEPT
+SELECT link, CAST(count AS BIGINT) FROM counted_links
+"""
+
+RECONCILE_PARQUET_AND_SQL_SQL = f"""
+WITH p AS (SELECT link, CAST(count AS BIGINT) AS count, count(*) AS n FROM {_RUN_ROWS_SQL}
+           GROUP BY ALL),
+     s AS (SELECT link, CAST(count AS BIGINT) AS count, count(*) AS n FROM counted_links
+           GROUP BY ALL)
+SELECT coalesce(p.link, s.link) AS link, coalesce(p.count, s.count) AS count,
+       coalesce(p.n, 0) AS n_parquet, coalesce(s.n, 0) AS n_sql,
+       CASE WHEN coalesce(p.n, 0) > coalesce(s.n, 0) THEN 'parquet' ELSE 'sql' END AS side
+FROM p FULL OUTER JOIN s ON p.link IS NOT DISTINCT FROM s.link
+                        AND p.count IS NOT DISTINCT FROM s.count
+WHERE coalesce(p.n, 0) <> coalesce(s.n, 0)
+"""
+
+COUNTS_DELTA_BETWEEN_RUNS_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM saved_counts ORDER BY run_id DESC LIMIT 2),
+r AS (SELECT min(run_id) AS r1, max(run_id) AS r2 FROM runs),
+rows AS (SELECT DISTINCT run_id, link, count FROM saved_counts, r
+         WHERE run_id IN (r.r1, r.r2))
+SELECT link,
+       CAST(coalesce(sum(count) FILTER (WHERE run_id = (SELECT r1 FROM r)), 0) AS BIGINT) AS count_1,
+       CAST(coalesce(sum(count) FILTER (WHERE run_id = (SELECT r2 FROM r)), 0) AS BIGINT) AS count_2,
+       CAST(coalesce(sum(count) FILTER (WHERE run_id = (SELECT r2 FROM r)), 0)
+            - coalesce(sum(count) FILTER (WHERE run_id = (SELECT r1 FROM r)), 0) AS BIGINT) AS delta
+FROM rows GROUP BY link
+"""
+
+MERGE_LINK_COUNTS_SQL = f"""
+WITH cum AS (SELECT link, coalesce(sum(count), 0) AS count FROM counted_links
+             WHERE link IS NOT NULL GROUP BY link),
+inc AS (SELECT link, sum(count) AS count FROM (
+          SELECT DISTINCT link, count FROM saved_counts
+          WHERE run_id = {_BUSIEST_SAVED_RUN_SQL}) GROUP BY link)
+SELECT link, CAST(sum(count) AS BIGINT) AS count
+FROM (SELECT * FROM cum UNION ALL SELECT * FROM inc) GROUP BY link
+"""
+
+READ_COUNTS_PARQUET_SQL = f"SELECT link, count FROM {_RUN_ROWS_SQL}"
+
+WRITE_COUNTS_PARQUET_SQL = f"""
+SELECT run_id, link, count FROM saved_counts
+UNION ALL
+SELECT run_id, link, count FROM saved_counts WHERE run_id = {_BUSIEST_SAVED_RUN_SQL}
+"""
+
+_LOADABLE_SQL = ("link IS NOT NULL AND length(link) <= 500 AND count IS NOT NULL "
+                 "AND count BETWEEN -2147483648 AND 2147483647")
+
+WRITE_COUNTS_JDBC_SQL = f"""
+SELECT link, CAST(count AS INTEGER) AS count FROM saved_counts WHERE {_LOADABLE_SQL}
+"""
+
+READ_COUNTS_JDBC_SQL = "SELECT link, count FROM counted_links"
+
+LOAD_COUNTS_TO_SQL_SQL = f"""
+SELECT link, count FROM counted_links
+UNION ALL
+SELECT link, CAST(count AS INTEGER) FROM {_RUN_ROWS_SQL} WHERE {_LOADABLE_SQL}
+"""
+
+STREAM_COUNTS_UPSERT_SQL = """
+SELECT link, CAST(sum(count) AS BIGINT) AS count
+FROM (SELECT DISTINCT run_id, link, count FROM saved_counts) GROUP BY link
+"""

@@ -141,3 +141,57 @@ def union_links(spark: SparkSession, folder: str) -> DataFrame:
     """UNION ALL of the link file lines and the standard links of the pages."""
     return union_all(spark, [_lines(spark, folder).select(F.col("value").alias("link")),
                              standard_links(read_table(spark, folder, "pages"))])
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for tests.
+_TRIMMED_SQL = "regexp_replace(value, '^\\s+|\\s+$', '', 'g')"
+
+LINK_COUNT_FROM_LINK_FILES_SQL = """
+SELECT value AS link, count(*) AS count FROM link_lines GROUP BY value
+"""
+
+LINK_COUNT_HISTOGRAM_SQL = """
+SELECT count, count(*) AS n_links
+FROM (SELECT value, count(*) AS count FROM link_lines GROUP BY value) GROUP BY count
+"""
+
+LINK_SCHEME_BREAKDOWN_SQL = f"""
+SELECT coalesce(nullif(lower(regexp_extract(v, '^([a-zA-Z][a-zA-Z0-9+.\\-]*):', 1)), ''),
+                '(none)') AS scheme,
+       count(*) AS n_lines, count(DISTINCT v) AS n_distinct
+FROM (SELECT {_TRIMMED_SQL} AS v FROM link_lines) GROUP BY 1
+"""
+
+LINK_COUNTS_BY_HOST_SQL = f"""
+SELECT host, count(*) AS n_links, count(DISTINCT v) AS n_distinct FROM (
+  SELECT v, nullif(lower(regexp_replace(regexp_replace(regexp_extract(v,
+           '^[hH][tT][tT][pP][sS]?://([^/?#]*)', 1), '^.*@', ''), ':[^:]*$', '')), '') AS host
+  FROM (SELECT {_TRIMMED_SQL} AS v FROM link_lines))
+WHERE host IS NOT NULL GROUP BY host
+"""
+
+LINK_FILE_BAD_LINES_SQL = """
+WITH l AS (SELECT DISTINCT file_path, line_no, value FROM link_lines),
+m AS (SELECT file_path, line_no + 1 AS line_no FROM l WHERE starts_with(value, 'Fetch failed for '))
+SELECT * FROM (
+  SELECT l.file_path, l.line_no, l.value,
+         CASE WHEN starts_with(l.value, 'Fetch failed for ') OR m.line_no IS NOT NULL
+                THEN 'error_message'
+              WHEN regexp_matches(l.value, '^\\s*$') THEN 'blank'
+              WHEN regexp_matches(l.value, '^\\s|\\s$') THEN 'padded'
+              WHEN regexp_matches(l.value, '\\\\x[0-9a-fA-F]{2}') THEN 'escape_text'
+              WHEN NOT regexp_matches(l.value, '^[a-zA-Z][a-zA-Z0-9+.\\-]*:') THEN 'no_scheme'
+              WHEN length(l.value) > 500 THEN 'too_long' END AS reason
+  FROM l LEFT JOIN m ON m.file_path = l.file_path AND m.line_no = l.line_no)
+WHERE reason IS NOT NULL
+"""
+
+READ_LINK_LINES_SQL = """
+SELECT value AS link FROM (SELECT DISTINCT file_path, line_no, value FROM link_lines)
+"""
+
+WRITE_LINK_LINES_SQL = """
+SELECT regexp_extract(file_path, '([^/]*)$', 1) AS page_key, line_no AS pos, value AS link
+FROM (SELECT DISTINCT file_path, line_no, value FROM link_lines)
+WHERE NOT regexp_matches(value, '[\\r\\n]')
+"""

@@ -23,3 +23,14 @@ def task_outcome(task_runs: DataFrame) -> DataFrame:
 def task_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
     """How the scheduled tasks of every run ended."""
     return task_outcome(read_table(spark, folder, "task_runs"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for tests.
+TASK_OUTCOME_REPORT_SQL = """
+SELECT run_id, task,
+       count(*) FILTER (WHERE status = 'Success') AS n_success,
+       count(*) FILTER (WHERE status = 'Error') AS n_error,
+       count(*) FILTER (WHERE status = 'Unknown') AS n_unknown,
+       min(started_at) AS first_started, max(finished_at) AS last_finished
+FROM task_runs GROUP BY run_id, task
+"""

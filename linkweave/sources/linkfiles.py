@@ -25,8 +25,7 @@ def read_link_files_numbered(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (a page's link list is small), so numbering needs
     no sort; a final line break ends the last line and adds no empty line.
     """
-    whole = (spark.read.schema("value string, file string")
-             .option("wholetext", "true").text(path)
+    whole = (spark.read.schema("value string, file string").text(path, wholetext=True)
              .select(F.col("file"), F.col("value")))
     body = F.when(F.col("value").endswith("\n"),
                   F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
