@@ -138,3 +138,47 @@ def test_sample_is_repeatable_and_sized(spark, data_root):
     second = sorted(map(tuple, linkfiles.sample_links(spark, folder).collect()))
     assert first == second
     assert abs(len(first) - 0.01 * n) <= 5 * (n * 0.01 * 0.99) ** 0.5
+
+
+class _AnchorParser:
+    """Hrefs of <a> start tags as Python's html.parser reports them."""
+
+    def __init__(self):
+        import html.parser
+
+        hrefs = []
+
+        class P(html.parser.HTMLParser):
+            def handle_starttag(self, tag, attrs):
+                if tag == "a":
+                    values = [v for k, v in attrs if k == "href"]
+                    hrefs.append((values[0] or "") if values else None)
+
+        self.parser, self.hrefs = P(convert_charrefs=True), hrefs
+
+    def feed(self, text):
+        self.parser.feed(text)
+        self.parser.close()
+        return self.hrefs
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_anchor_extraction_matches_html_parser_on_fetched_pages(spark, data_root, scale):
+    from linkweave.operators.anchors import extract_anchors
+    folder = f"{data_root}/{scale}"
+    pages = fetches.decode_pages(spark, folder).select("fetch_id", "url", "html")
+    texts = {r.fetch_id: r.html for r in pages.collect()}
+    anchors = extract_anchors(pages.withColumnRenamed("url", "page_url"), base_of="page_url")
+    got = {}
+    for r in anchors.orderBy("fetch_id", "pos").collect():
+        got.setdefault(r.fetch_id, []).append(r.href)
+    mismatches = []
+    for fid, text in texts.items():
+        expected = _AnchorParser().feed(text) if text else []
+        # Repeated href attributes are resolved differently (first vs last);
+        # the contract leaves that open, so compare only pages without them.
+        if re.search(r"(?is)<a\b[^>]*\bhref\s*=[^>]*\bhref\s*=", text or ""):
+            continue
+        if got.get(fid, []) != expected:
+            mismatches.append(fid)
+    assert not mismatches, mismatches[:5]
