@@ -71,27 +71,32 @@ def normalized_label(name: Column) -> Column:
     return F.regexp_replace(collapsed, r"^_+|_+$", "")
 
 
-def _known(name: Column) -> Column:
-    return normalized_label(name).isin(sorted(KNOWN_CHARSETS))
+def _sql_in(column_name: str, names: frozenset[str]) -> Column:
+    """``column_name IN (...)`` parsed once from SQL text: one call instead of
+    a literal object per name."""
+    listed = ", ".join("'" + n.replace("'", "''") + "'" for n in sorted(names))
+    return F.expr(f"`{column_name}` IN ({listed})")
 
 
 def with_charset(df: DataFrame, body: str = "body",
                  content_type: str = "content_type") -> DataFrame:
     """Add ``charset``, ``charset_source`` ('bom', 'header', 'meta' or
-    'default') and ``_has_bom``.
+    'default'), ``_has_bom`` and ``_label`` (the normalised charset name).
 
     The header and meta candidates are separate columns so each regular
     expression runs once per body, however often the choice refers to them.
     """
     header_value = F.coalesce(F.col(content_type), F.lit(""))
-    staged = (df.withColumn("_has_bom", F.substring(F.col(body), 1, 3) == F.lit(UTF8_BOM))
-              .withColumn("_header_cs", F.lower(F.regexp_extract(header_value,
-                                                                 _HEADER_CHARSET, 1)))
-              .withColumn("_meta_cs", F.lower(F.regexp_extract(
-                  F.decode(F.col(body), "ISO-8859-1"), _META_CHARSET, 1))))
+    staged = df.withColumns({
+        "_has_bom": F.substring(F.col(body), 1, 3) == F.lit(UTF8_BOM),
+        "_header_cs": F.lower(F.regexp_extract(header_value, _HEADER_CHARSET, 1)),
+        "_meta_cs": F.lower(F.regexp_extract(F.decode(F.col(body), "ISO-8859-1"),
+                                             _META_CHARSET, 1))})
+    staged = staged.withColumns({"_header_label": normalized_label(F.col("_header_cs")),
+                                 "_meta_label": normalized_label(F.col("_meta_cs"))})
     header, meta = F.col("_header_cs"), F.col("_meta_cs")
-    header_ok = (header != "") & _known(header)
-    meta_ok = (meta != "") & _known(meta)
+    header_ok = (header != "") & _sql_in("_header_label", KNOWN_CHARSETS)
+    meta_ok = (meta != "") & _sql_in("_meta_label", KNOWN_CHARSETS)
     bom = F.col("_has_bom")
     return (staged
             .withColumn("charset", F.when(bom, F.lit("utf-8")).when(header_ok, header)
@@ -99,7 +104,8 @@ def with_charset(df: DataFrame, body: str = "body",
             .withColumn("charset_source", F.when(bom, F.lit("bom"))
                         .when(header_ok, F.lit("header")).when(meta_ok, F.lit("meta"))
                         .otherwise(F.lit("default")))
-            .drop("_header_cs", "_meta_cs"))
+            .withColumn("_label", normalized_label(F.col("charset")))
+            .drop("_header_cs", "_meta_cs", "_header_label", "_meta_label"))
 
 
 @F.pandas_udf(T.StringType())
@@ -114,11 +120,14 @@ def _decode_in_python(body: pd.Series, charset: pd.Series) -> pd.Series:
 
 
 def decode_body(body: Column, charset: Column, has_bom: Column) -> Column:
-    """Text of ``body`` in ``charset`` (BOM removed when ``has_bom``)."""
+    """Text of ``body`` in ``charset`` (BOM removed when ``has_bom``).
+
+    Expects the ``_label`` column (normalised charset) that ``with_charset``
+    adds.
+    """
     payload = F.when(has_bom, F.substring(body, 4, 1 << 30)).otherwise(body)
-    label = normalized_label(charset)
-    is_utf8 = label.isin(sorted(UTF8_NAMES))
-    is_latin1 = label.isin(sorted(LATIN1_NAMES))
+    is_utf8 = _sql_in("_label", UTF8_NAMES)
+    is_latin1 = _sql_in("_label", LATIN1_NAMES)
     in_python = F.when(~is_utf8 & ~is_latin1, payload)
     python_text = _decode_in_python(in_python, F.when(~is_utf8 & ~is_latin1, charset))
     return (F.when(payload.isNull(), F.lit(None).cast("string"))

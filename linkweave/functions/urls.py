@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkweave.functions.memo import by_names
+
 # RFC 3986 appendix B, with the scheme restricted to its ABNF.
 # Groups: 2 scheme, 3 '//'+authority, 4 authority, 5 path, 6 '?'+query,
 # 7 query, 8 '#'+fragment, 9 fragment.
@@ -50,6 +52,18 @@ def uri_split(col: Column) -> Column:
     return F.when(F.instr(col, _SEP) > 0, slow).otherwise(F.split(joined, _SEP))
 
 
+@by_names
+def uri_split_of(name: str) -> Column:
+    """``uri_split`` of column ``name``, built once per application."""
+    return uri_split(F.col(name))
+
+
+@by_names
+def trimmed_split_of(name: str) -> Column:
+    """``uri_split`` of column ``name`` after ``trim_href``."""
+    return uri_split(trim_href(F.col(name)))
+
+
 def parts_of_split(arr: Column) -> dict[str, Column]:
     """``uri_parts`` view of a ``uri_split`` array column."""
     items = {name: arr.getItem(i) for i, name in enumerate(_PART_NAMES)}

@@ -7,9 +7,25 @@ from pyspark.sql import functions as F
 
 from linkweave.functions import html as H
 from linkweave.functions import urls as U
+from linkweave.functions.memo import by_names
 from linkweave.operators.resolve import with_reference_resolved
 
 
+@by_names
+def _tags_of(html: str) -> F.Column:
+    return H.tag_tokens(F.col(html))
+
+
+@by_names
+def _base_href_of(tags: str) -> F.Column:
+    return H.base_href(F.col(tags))
+
+
+@by_names
+def _hrefs_of(tags: str) -> F.Column:
+    return H.anchor_hrefs(F.col(tags))
+
+
 def extract_anchors(pages: DataFrame, html: str = "html",
                     base_of: str = "url") -> DataFrame:
     """One row per <a> start tag of each page, duplicates kept.
@@ -26,15 +42,14 @@ def extract_anchors(pages: DataFrame, html: str = "html",
     narrow ``Generate``, so extraction never shuffles.
     """
     passthrough = [c for c in pages.columns if c != html]
-    tagged = pages.withColumn("_tags", H.tag_tokens(F.col(html)))
-    tagged = tagged.withColumn("_base_href", H.base_href(F.col("_tags")))
-    tagged = with_reference_resolved(tagged, base_of, U.trim_href(F.col("_base_href")),
-                                     "_base_resolved")
+    tagged = pages.withColumn("_tags", _tags_of(html))
+    tagged = tagged.withColumn("_base_href", _base_href_of("_tags"))
+    tagged = with_reference_resolved(tagged, base_of, "_base_href", "_base_resolved")
     based = (tagged
              .withColumn("base_url", F.when(F.col("_base_href").isNull(), F.col(base_of))
                          .otherwise(F.col("_base_resolved")))
-             .withColumn("_hrefs", H.anchor_hrefs(F.col("_tags"))))
-    based = based.withColumn("_base_parts", U.uri_split(F.col("base_url")))
+             .withColumn("_hrefs", _hrefs_of("_tags")))
+    based = based.withColumn("_base_parts", U.uri_split_of("base_url"))
     # The outer form keeps Catalyst from inferring a size(array) > 0 filter
     # below the generator; pushed under a repartition, that filter would
     # tokenize every page a second time, serially, in the scan task.

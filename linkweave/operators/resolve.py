@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.functions import urls as U
+from linkweave.functions.memo import by_names
 
 
 def fence(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -22,9 +23,30 @@ def fence(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*others, F.inline(packed)).select(*df.columns)
 
 
-def with_reference_resolved(df: DataFrame, base: str, ref: Column, out: str,
+@by_names
+def _target_of(base_parts: str, ref_parts: str) -> Column:
+    t = U.target_parts(U.parts_of_split(F.col(base_parts)), U.parts_of_split(F.col(ref_parts)))
+    return F.when(F.col(ref_parts).isNotNull(), F.struct(*[v.alias(k) for k, v in t.items()]))
+
+
+@by_names
+def _recomposed_of(target: str) -> Column:
+    names = ["scheme", "has_authority", "authority", "path", "has_query", "query",
+             "has_fragment", "fragment"]
+    return U.recompose_target({k: F.col(target).getField(k) for k in names})
+
+
+@by_names
+def _link_of(href: str, base: str, base_parts: str, resolved: str) -> Column:
+    base_scheme = U.parts_of_split(F.col(base_parts))["scheme"]
+    return F.when(F.col(href).isNull() | F.col(base).isNull(), F.lit(None).cast("string")) \
+        .otherwise(U.kept_or_empty(F.col(resolved), base_scheme))
+
+
+def with_reference_resolved(df: DataFrame, base: str, ref: str, out: str,
                             base_parts: str | None = None) -> DataFrame:
-    """Add ``out``: ``ref`` resolved against column ``base`` (RFC 3986 5.2).
+    """Add ``out``: column ``ref`` (trimmed) resolved against column ``base``
+    (RFC 3986 5.2).
 
     Staged projections keep each regular expression to one evaluation per
     row: the reference is split once, the target parts are built once (behind
@@ -34,16 +56,10 @@ def with_reference_resolved(df: DataFrame, base: str, ref: Column, out: str,
     """
     if base_parts is None:
         base_parts = "_base_split"
-        df = df.withColumn(base_parts, U.uri_split(F.col(base)))
-    b = U.parts_of_split(F.col(base_parts))
-    df = df.withColumn("_ref_parts", U.uri_split(ref))
-    r = U.parts_of_split(F.col("_ref_parts"))
-    t = U.target_parts(b, r)
-    packed = F.when(F.col("_ref_parts").isNotNull(),
-                    F.struct(*[v.alias(k) for k, v in t.items()]))
-    df = df.withColumn("_target", packed)
-    target = {k: F.col("_target").getField(k) for k in t}
-    return (df.withColumn(out, U.recompose_target(target))
+        df = df.withColumn(base_parts, U.uri_split_of(base))
+    df = df.withColumn("_ref_parts", U.trimmed_split_of(ref))
+    df = df.withColumn("_target", _target_of(base_parts, "_ref_parts"))
+    return (df.withColumn(out, _recomposed_of("_target"))
             .drop("_ref_parts", "_target", "_base_split"))
 
 
@@ -59,12 +75,9 @@ def resolve_links_standard(anchors: DataFrame, base: str = "base_url",
     """
     df = anchors
     if not ("_base_parts" in df.columns and base == "base_url"):
-        df = df.withColumn("_base_parts", U.uri_split(F.col(base)))
-    df = with_reference_resolved(df, base, U.trim_href(F.col(href)), "_resolved",
-                                 base_parts="_base_parts")
-    base_scheme = U.parts_of_split(F.col("_base_parts"))["scheme"]
-    link = F.when(F.col(href).isNull() | F.col(base).isNull(), F.lit(None).cast("string")) \
-        .otherwise(U.kept_or_empty(F.col("_resolved"), base_scheme))
+        df = df.withColumn("_base_parts", U.uri_split_of(base))
+    df = with_reference_resolved(df, base, href, "_resolved", base_parts="_base_parts")
+    link = _link_of(href, base, "_base_parts", "_resolved")
     return fence(df.withColumn(out, link).drop("_base_parts", "_resolved"), [out])
 
 
