@@ -23,17 +23,18 @@ def _order_key() -> F.Column:
     return F.struct(F.col("fetched_at"), F.col("fetch_id"))
 
 
-def latest_fetch_per_url(fetch_log: DataFrame) -> DataFrame:
+def latest_fetch_per_url(fetch_log: DataFrame, with_body_flag: bool = False) -> DataFrame:
     """One row per distinct url: its latest attempt and the attempt count.
 
     Columns: url, fetch_id, status, final_url, fetched_at, http_status, error,
-    has_body, n_attempts.  A single hash aggregate with map-side partial
-    aggregation: each task ships at most one row per url it saw.
+    n_attempts, and ``has_body`` when ``with_body_flag``.  A single hash
+    aggregate with map-side partial aggregation: each task ships at most one
+    row per url it saw.  Without the flag the body column is never read.
     """
-    latest = F.max_by(
-        F.struct("fetch_id", "status", "final_url", "fetched_at", "http_status",
-                 "error", F.col("body").isNotNull().alias("has_body")),
-        _order_key())
+    fields = ["fetch_id", "status", "final_url", "fetched_at", "http_status", "error"]
+    if with_body_flag:
+        fields.append(F.col("body").isNotNull().alias("has_body"))
+    latest = F.max_by(F.struct(*fields), _order_key())
     return (fetch_log.groupBy("url")
             .agg(latest.alias("_l"), F.count(F.lit(1)).alias("n_attempts"))
             .select("url", "_l.*", "n_attempts"))
@@ -44,7 +45,7 @@ def current_pages(fetch_log: DataFrame) -> DataFrame:
 
     Columns: url, fetch_id, final_url.
     """
-    return (latest_fetch_per_url(fetch_log)
+    return (latest_fetch_per_url(fetch_log, with_body_flag=True)
             .filter(F.col("status").isin(USABLE_STATUSES) & F.col("has_body"))
             .select("url", "fetch_id", "final_url"))
 
