@@ -206,7 +206,8 @@ def url_path(url: Column) -> Column:
 
 
 def resolve_prefix(url: Column, href: Column) -> Column:
-    """The original job's rule, by the first character of ``href``.
+    """Prefix mode: the rule older link files were made with, by the first
+    character of ``href``.
 
     '/': the page URL with every occurrence of its path deleted, then the href.
     '#': the page URL, then the href.  Anything else is kept unchanged.

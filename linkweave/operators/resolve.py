@@ -1,4 +1,4 @@
-"""Resolution of hrefs to links, in the standard and the original prefix mode."""
+"""Resolution of hrefs to links: standard (RFC 3986) and prefix mode."""
 
 from __future__ import annotations
 
@@ -87,6 +87,6 @@ def resolve_links_prefix(anchors: DataFrame, url: str = "url",
 
     '/' appends the href to the page URL with every occurrence of its path
     deleted, '#' appends it to the whole page URL, anything else is kept.  This
-    reproduces the original job's answers, broken links included.
+    is the rule older link files were made with, broken links included.
     """
     return anchors.withColumn(out, U.resolve_prefix(F.col(url), F.col(href)))

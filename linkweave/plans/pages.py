@@ -40,7 +40,8 @@ def link_count_from_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Link counts over all stored pages in the original job's prefix mode."""
+    """Link counts over all stored pages in prefix mode, the rule older link
+    files were made with (its broken links included)."""
     return count_link_rows(prefix_links(read_table(spark, folder, "pages")))
 
 

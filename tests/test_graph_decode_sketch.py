@@ -176,7 +176,7 @@ def test_anchor_extraction_matches_html_parser_on_fetched_pages(spark, data_root
     for fid, text in texts.items():
         expected = _AnchorParser().feed(text) if text else []
         # Repeated href attributes are resolved differently (first vs last);
-        # the contract leaves that open, so compare only pages without them.
+        # either is allowed, so compare only pages without them.
         if re.search(r"(?is)<a\b[^>]*\bhref\s*=[^>]*\bhref\s*=", text or ""):
             continue
         if got.get(fid, []) != expected:
