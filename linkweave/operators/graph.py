@@ -18,8 +18,18 @@ from linkweave.session import checkpoint_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    A reliable checkpoint writes its files in a second pass over the data;
+    persisting first lets that pass read the cached rows instead of
+    recomputing the join and aggregate that produced them.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
