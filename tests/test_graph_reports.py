@@ -86,3 +86,47 @@ def test_frontier_and_broken_links(spark, graph_data, data_root):
     got = {(r.src_url, r.link, r.target_status, r.target_http_status, r.n)
            for r in graph.broken_link_report(spark, folder).collect()}
     assert got == broken
+
+
+def _python_edges(folder):
+    """Edges recomputed with Python's codecs, html.parser and urljoin."""
+    import html.parser
+    from urllib.parse import urljoin
+
+    from tests.test_graph_decode_sketch import _AnchorParser, _python_decode
+
+    rows = duckdb.sql(f"""SELECT url, final_url, content_type, body FROM (
+      SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) rn
+      FROM '{folder}/fetch_log.parquet')
+      WHERE rn = 1 AND status IN ('ok', 'http_error') AND body IS NOT NULL""").fetchall()
+    keep = re.compile(r"(?i)^(http|https|ftp|file|jar|mailto):")
+    edges = Counter()
+    for url, final_url, content_type, body in rows:
+        if not final_url or not re.match(r"^[a-zA-Z][a-zA-Z0-9+.\-]*:", final_url):
+            continue  # no absolute base: every link is ''
+        _, text = _python_decode(bytes(body), content_type)
+        bases = []
+
+        class Base(html.parser.HTMLParser):
+            def handle_starttag(self, tag, attrs):
+                values = [v for k, v in attrs if k == "href"]
+                if tag == "base" and values and not bases:
+                    bases.append(values[0] or "")
+
+        parser = Base(convert_charrefs=True)
+        parser.feed(text)
+        parser.close()
+        base = urljoin(final_url, bases[0].strip(" \t\n\r\f")) if bases else final_url
+        for href in _AnchorParser().feed(text):
+            if href:
+                link = urljoin(base, href.strip(" \t\n\r\f"))
+                if keep.match(link):
+                    edges[(url, link)] += 1
+    return edges
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_link_edges_match_python_pipeline(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = Counter({(r.src_url, r.link): r.n for r in graph.link_edges(spark, folder).collect()})
+    assert got == _python_edges(folder)
