@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.session import checkpoint_dir
+from linkweave.session import Workspace, checkpoint_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -89,37 +89,35 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     return state.select("url", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_iterations: int = 10_000) -> DataFrame:
-    """Label every node with the smallest node name of its undirected component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its undirected component.
 
-    ``nodes`` has ``node``; ``edges`` has ``a``, ``b``.  Minimum-label
-    propagation: each round every node takes the smallest label among itself
-    and its neighbours; it stops when no label changes.  Returns node,
-    component.
+    ``nodes`` has ``node``; ``edges`` has ``a``, ``b``.  Each round hangs every
+    node's larger neighbours, then its smaller ones, on the smallest node that
+    it knows, until every component is a star around its smallest node.  Path
+    lengths shrink by a factor each round, so rounds grow with the logarithm
+    of a component's diameter, and a hub's edges are aggregated before they
+    are shuffled.  Returns node, component.
     """
-    pairs = edges.select("a", "b").filter(F.col("a") != F.col("b"))
-    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    parts = max(nodes.sparkSession.sparkContext.defaultParallelism, 1)
-    adjacency = both.repartition(parts, "a").persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _cut(nodes.select("node").distinct()
-                  .select("node", F.col("node").alias("label")).repartition(parts, "node"))
-    try:
-        for _ in range(max_iterations):
-            offered = (labels.select(F.col("node").alias("a"), "label")
-                       .join(adjacency, "a")
-                       .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-            updated = (labels.join(offered, "node", "left")
-                       .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                               (F.col("offer") < F.col("label")).alias("changed")))
-            updated = _cut(updated)
-            changed = updated.filter("changed").limit(1).count()
-            labels = updated.drop("changed")
-            if changed == 0:
-                break
-    finally:
-        adjacency.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+    work = Workspace(nodes.sparkSession, "components")
+    pair = F.struct(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = work.save(edges.filter(F.col("a") != F.col("b")).select(pair.alias("p")).select("p.*").distinct(), "links")
+    state = None
+    while True:
+        smallest = links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("m"))
+        smallest = smallest.select(F.col("a").alias("b"), F.least("a", "m").alias("m"))
+        outer = links.join(smallest, "b").select("a", F.col("m").alias("b")).distinct()
+        outer = work.save(outer, "outer")
+        lowest = outer.groupBy("a").agg(F.min("b").alias("m"))
+        inner = (outer.join(lowest, "a").filter(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .union(lowest.select("a", F.col("m").alias("b"))).distinct())
+        links = work.save(inner, "links")
+        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        work.drop(keep=1)
+    found = nodes.select("node").distinct().join(links.select(F.col("a").alias("node"), F.col("b").alias("m")), "node", "left")
+    return work.finish(found.select("node", F.coalesce("m", "node").alias("component")))
 
 
 def hop_distances(starts: DataFrame, edges: DataFrame,

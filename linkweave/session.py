@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution (coalescing, skew
 # splitting, runtime broadcast of small sides), UTC timestamps and Arrow for
@@ -67,6 +67,42 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/linkweave/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Workspace:
+    """Intermediate tables of one job run, in the shared checkpoint folder.
+
+    Saving a table cuts its lineage: it is computed once, and what reads it
+    survives the loss of an executor.  ``finish`` saves the job's result and
+    removes the tables that this run saved before it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._root = scratch_path(spark, job)
+        self._paths: list[str] = []
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self._root}/{len(self._paths)}-{name}"
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, keep: int = 0) -> None:
+        """Remove the tables saved so far, but for the ``keep`` latest."""
+        jvm = self._spark.sparkContext._jvm
+        conf = self._spark.sparkContext._jsc.hadoopConfiguration()
+        ended = self._paths[:len(self._paths) - keep]
+        for i, text in enumerate(ended):
+            if text:
+                path = jvm.org.apache.hadoop.fs.Path(text)
+                path.getFileSystem(conf).delete(path, True)
+                self._paths[i] = ""
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        result = self.save(df, "result")
+        self.drop(keep=1)
+        return result
+
+
 _SHIPPED: set[str] = set()
 
 
