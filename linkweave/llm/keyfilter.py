@@ -1,0 +1,35 @@
+"""A fixed-size filter that keeps most rows without a partner out of a shuffle."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Bits of the largest filter: 8 MB, however many keys there are.
+MOST_BITS = 1 << 26
+
+
+def may_match(keys: DataFrame, column: str, n_keys: int) -> Column:
+    """A condition on long column ``column`` of another table: true for every
+    value in ``keys`` and for few others.
+
+    It saves shuffling long texts to a join that would drop them.  With many
+    more keys than bits it lets all rows pass; the join after it decides.
+    """
+    bits = min(MOST_BITS, 1 << max(int(8 * n_keys).bit_length(), 10))
+    slot = F.pmod(F.xxhash64(column), F.lit(bits))
+    words = (keys.select(slot.alias("s")).groupBy(F.expr("s div 32").alias("w"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(s % 32 AS int))")).alias("b")).collect())
+    filled = np.zeros(bits // 32, np.uint32)
+    if words:
+        filled[[r.w for r in words]] = np.array([r.b for r in words], np.int64).astype(np.uint32)
+    shared = keys.sparkSession.sparkContext.broadcast(filled)
+
+    @F.pandas_udf("boolean")
+    def hit(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series(shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1 == 1)
+
+    return hit(slot)
