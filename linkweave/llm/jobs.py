@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkweave.llm.decontamination import find_benchmark_passages
 from linkweave.llm.language_id import identify_languages, train_language_model
+from linkweave.llm.main_text import extract_main_text
 from linkweave.llm.near_duplicates import near_duplicate_components
 from linkweave.llm.packing import pack_pieces, token_pieces
 from linkweave.llm.quality_rules import base_failed, keeps, rules_from_labels, text_statistics
@@ -13,6 +15,7 @@ from linkweave.llm.repeated_passages import remove_repeated_passages
 from linkweave.llm.token_counts import count_tokens, unigram_pieces
 from linkweave.llm.token_shards import read_token_shards, write_token_shards
 from linkweave.llm.tokens import vocabulary_definition
+from linkweave.llm.toxicity import score_toxicity, train_toxicity_model
 from linkweave.session import Workspace, scratch_path
 from linkweave.sources.tables import read_table
 
@@ -66,3 +69,22 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many unigram tokens every document has."""
     return count_tokens(read_table(spark, folder, "documents"), unigram_pieces(tokenizer_dir))
+
+
+def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items in documents, verbatim or with a fifth of the words edited."""
+    return find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a fifth of them is held out of training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    labelled = docs.select("doc_id", "text").filter(_fold(5) != 0).join(
+        labels.filter(_fold(5) != 0).select("doc_id", "toxic").dropDuplicates(["doc_id"]), "doc_id")
+    scores = score_toxicity(docs, train_toxicity_model(labelled))
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored page."""
+    return extract_main_text(read_table(spark, folder, "pages"))

@@ -80,24 +80,28 @@ def count_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts named in ``COUNTS`` of every row.
+def with_counts(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a struct column ``name`` of the ``COUNTS`` of its text.
 
     Words are runs of characters other than space and 0x09-0x0D.  A null text
-    is empty and has only zeros; repeated rows are counted each; other columns
-    are left out.
+    is empty and has only zeros; repeated rows are counted each.
     """
     ship_package(docs.sparkSession)
 
     def count(batches):
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column("text")):
-                found = count_features(data, offsets)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, end - first), *map(
-                    pa.array, np.ascontiguousarray(found.T))], names=["doc_id", *COUNTS])
+                counts = pa.StructArray.from_arrays(list(map(pa.array, np.ascontiguousarray(count_features(data, offsets).T))), COUNTS)
+                rows = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([*rows.columns, counts], names=[*rows.schema.names, name])
+
+    kind = T.StructType([T.StructField(x, T.LongType()) for x in COUNTS])
+    return docs.mapInArrow(count, T.StructType([*docs.schema, T.StructField(name, kind)]))
+
 
-    return docs.select("doc_id", "text").mapInArrow(
-        count, T.StructType([docs.schema["doc_id"], *(T.StructField(x, T.LongType()) for x in COUNTS)]))
+def text_statistics(docs: DataFrame) -> DataFrame:
+    """doc_id and the ``COUNTS`` of every row; other columns are left out."""
+    return with_counts(docs.select("doc_id", "text"), "counts").select("doc_id", "counts.*")
 
 
 @dataclass(frozen=True)
@@ -112,11 +116,11 @@ class Rule:
             hit &= (table[name] >= value if above else table[name] <= value).to_numpy()
         return hit
 
-    def condition(self) -> Column:
+    def condition(self, at: str = "") -> Column:
         hit = F.lit(True)
         for name, above, value in self.tests:
             over, under = RATIOS[name]
-            ratio = F.col(over) / F.greatest(F.col(under), F.lit(1))
+            ratio = F.col(at + over) / F.greatest(F.col(at + under), F.lit(1))
             hit = hit & (ratio >= value if above else ratio <= value)
         return hit
 
@@ -181,14 +185,17 @@ def rules_from_labels(statistics: DataFrame, labels: DataFrame, rows: int = 50_0
     return learn_rules(statistics.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).toPandas())
 
 
-def keeps(rules: list[Rule]) -> Column:
-    """The decision list: false at the first rule that covers a row, else true."""
+def keeps(rules: list[Rule], at: str = "") -> Column:
+    """The decision list: false at the first rule that covers a row, else true.
+
+    ``at`` comes before the names of the counts, as in ``"counts."``.
+    """
     verdict = F
     for rule in rules:
-        verdict = verdict.when(rule.condition(), False)
+        verdict = verdict.when(rule.condition(at), False)
     return verdict.otherwise(True) if rules else F.lit(True)
 
 
-def base_failed() -> Column:
+def base_failed(at: str = "") -> Column:
     """Too short, or mostly repeated."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (F.col(at + "n_words") < 50) | (100 * F.col(at + "n_repeat_words") > 50 * F.col(at + "n_words"))
