@@ -37,6 +37,7 @@ LABELLED = """
   2 0.0   1 1.0   1 1.0 0 0 0 |  3 0.0   2 0.0   4 0.5 0 0 0 |  6 0.0   5 1.0   3 0.0 0 0 0 |   9 0.6  50 0.0  12 1.0 0 0 0
  45 0.0  10 0.0  60 0.0 0 0 1 | 80 0.1   4 0.0  30 0.0 0 0 1 | 25 0.0  40 0.0  55 0.0 0 0 1 |   7 0.0   2 1.0  70 0.0 0 0 1
   5 0.0  60 0.0  80 0.0 0 0 1 | 10 0.1  45 0.0  35 0.0 0 0 1 | 30 0.0  90 0.0   3 1.0 0 0 1 |  20 0.9  15 0.9  30 0.8 0 0 0
+ 20 0.1   2 0.0   1 0.0 0 0 1 | 12 0.1   3 0.0  20 0.0 0 0 1 | 22 0.2   8 0.0  15 0.1 0 0 1 |   2 0.0  30 0.0  20 0.0 0 0 1
 """
 
 #: Elements that hold no running text, and those that end a block.

@@ -156,10 +156,11 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int) -> DataFrame:
     kinds = (blocks.groupBy("core", F.coalesce("whole", F.xxhash64("row", "first")).alias("kind"))
              .agg(F.min(F.struct("row", "first")).alias("one")))
     partly = kinds.join(again(kinds, "core"), "core").select("one.row", F.col("one.first").alias("block")).distinct()
-    inside = contexts.select("row", "start", "missing", "blocks", "bytes").withColumn(
-        "block", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.col("start") - F.col("missing") + i * BLOCK)))
+    numbers = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.col("start") - F.col("missing") + i * BLOCK)
+    inside = contexts.join(partly.groupBy("row").agg(F.collect_list("block").alias("open")), "row").withColumn(
+        "block", F.explode(F.array_intersect(numbers, "open")))
     offset = F.col("block") - F.col("start")
-    inside = inside.join(partly, ["row", "block"]).select(
+    inside = inside.select(
         "row", F.greatest("block", F.lit(0)).alias("start"), F.lit(0).alias("missing"), F.lit(BLOCK).alias("blocks"),
         F.substring("bytes", F.greatest(offset, F.lit(0)) + 1, F.lit(BLOCK - 1 + length) + F.least(offset, F.lit(0))).alias("bytes"))
     single = work.save(_blocks(inside, length, 1), "windows").distinct()
