@@ -110,6 +110,9 @@ class _Items:
         text = np.repeat(np.arange(len(sizes)), sizes)
         self.runs = np.unique(np.concatenate([_runs(flat, text, min(RUN, n)) for n in {*sizes.tolist(), RUN} if n <= RUN])
                               if len(flat) else flat)
+        self._slots = np.zeros(1 << 22, bool)
+        self._slots[self.runs >> np.uint64(42)] = True
+        self.distinct = [frozenset(x.tolist()) for x in self.words]
         self.short = sorted({n for n in sizes.tolist() if n < RUN})
         keys, owner = [], []
         if len(flat):
@@ -122,6 +125,13 @@ class _Items:
         order = np.argsort(keys, kind="stable")
         self.keys, self.owner = keys[order], (np.concatenate(owner) if owner else order)[order]
 
+    def has_run(self, run: np.ndarray) -> np.ndarray:
+        """Whether an item holds each run of words."""
+        found = self._slots[run >> np.uint64(42)] & (run != 0)
+        at = np.flatnonzero(found)
+        found[at] = np.isin(run[at], self.runs)
+        return found
+
 
 def _runs(words: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     """Hashes of ``length`` successive words, 0 where they leave their text."""
@@ -140,9 +150,7 @@ def _find(items: _Items, words: np.ndarray, first: np.ndarray):
     hit = np.zeros(len(words), bool)
     for length in (*items.short, RUN):
         run = _runs(words, text, length)
-        if len(items.runs):
-            at = np.minimum(np.searchsorted(items.runs, run), len(items.runs) - 1)
-            hit[:len(run)] |= (items.runs[at] == run) & (run != 0)
+        hit[:len(run)] |= items.has_run(run)
     fresh = np.flatnonzero(hit & ~np.concatenate(([False], hit[:-1] & (text[1:] == text[:-1]))))
     if not len(fresh):
         return
@@ -163,7 +171,7 @@ def _find(items: _Items, words: np.ndarray, first: np.ndarray):
         low, high = max(start - slack, int(first[own])), min(start + len(item) + slack, int(first[own + 1]))
         nearby = words[low:high]
         # Each edit takes away one of the item's words at most.
-        if (~np.isin(item, nearby)).sum() > EDITS * len(item):
+        if len(items.distinct[i].difference(nearby.tolist())) > EDITS * len(item):
             continue
         edits, begin, end = best_match(item, nearby)
         if edits <= EDITS * len(item):
