@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkweave.llm.keyfilter import may_match
 from linkweave.llm.textarrays import RollingHash, text_slices
+from linkweave.operators.keyfilter import may_match
 from linkweave.session import Workspace, ship_package
 
 BLOCK = 8
@@ -107,7 +107,7 @@ def _contexts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
     schema = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("missing", pa.int32()), ("blocks", pa.int32()), ("bytes", pa.binary())])
     spots = wanted.groupBy("row").agg(F.collect_list(F.struct("first", "shift", "windows")).alias("spots"))
-    texts = docs.select(_row().alias("row"), "text").filter(may_match(spots, "row", wanted.count()))
+    texts = docs.select(_row().alias("row"), "text").filter(may_match(spots, "row"))
     return texts.dropDuplicates(["row"]).join(spots, "row").mapInArrow(
         cut, "row long, start int, missing int, blocks int, bytes binary")
 
@@ -186,7 +186,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     packed = F.shiftleft(F.col("first").cast("bigint"), 32) + F.col("end")
     spans = work.save(spans.groupBy(F.col("row").alias("_row")).agg(F.sort_array(F.collect_set(packed)).alias("_spans")), "by-row")
     names, removed = docs.columns, "array<struct<start:int,end:int>>"
-    affected = may_match(spans, "_row", spans.count())
+    affected = may_match(spans, "_row")
     keyed = docs.withColumn("_row", _row()).withColumn("_affected", affected)
     whole = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     untouched = keyed.filter("not _affected").select(
