@@ -42,6 +42,19 @@ def _normalize(name: str) -> str:
     return "".join(out)
 
 
+def _decodes_anything(name: str) -> bool:
+    """Whether a codec replaces what it can't decode, whatever the bytes are."""
+    if _normalize(name) in ("unicode_escape", "raw_unicode_escape"):
+        return False
+    every = bytes(range(256))
+    try:
+        for raw in (every, every[::-1], b"a.b..c", b"\\x\\u12", b"xn--\xff.", b"a" * 100, b"-\xe4-+/"):
+            codecs.decode(raw, name, "replace")
+    except Exception:
+        return False
+    return True
+
+
 def _known_text_encodings() -> frozenset[str]:
     """Normalised labels of every text encoding in Python's codec registry."""
     candidates = set(encodings.aliases.aliases) | set(encodings.aliases.aliases.values())
@@ -52,7 +65,7 @@ def _known_text_encodings() -> frozenset[str]:
             info = codecs.lookup(name)
         except LookupError:
             continue
-        if getattr(info, "_is_text_encoding", True):
+        if getattr(info, "_is_text_encoding", True) and _decodes_anything(name):
             known.add(_normalize(name))
     return frozenset(known)
 
@@ -62,7 +75,9 @@ UTF8_NAMES = frozenset(n for n in KNOWN_CHARSETS if codecs.lookup(n).name == "ut
 LATIN1_NAMES = frozenset(n for n in KNOWN_CHARSETS if codecs.lookup(n).name == "iso8859-1")
 
 _HEADER_CHARSET = r"""(?i)(?:^|;)\s*charset\s*=\s*["']?\s*([^"';\s]+)"""
-_META_CHARSET = r"""(?is)<meta\b[^>]*?charset\s*=\s*["']?\s*([^"'\s;/>]+)"""
+# <meta charset=...>, or charset= in the content of a tag with http-equiv.
+_META_CHARSET = (r"""(?is)<meta(?=[\s/])(?:[^>]*?\s|(?=[^>]*\shttp-equiv\s*=)[^>]*?[\s;"'])"""
+                 r"""charset\s*=\s*["']?\s*([^"'\s;/>]+)""")
 
 
 def normalized_label(name: Column) -> Column:
@@ -90,8 +105,11 @@ def with_charset(df: DataFrame, body: str = "body",
     staged = df.withColumns({
         "_has_bom": F.substring(F.col(body), 1, 3) == F.lit(UTF8_BOM),
         "_header_cs": F.lower(F.regexp_extract(header_value, _HEADER_CHARSET, 1)),
-        "_meta_cs": F.lower(F.regexp_extract(F.decode(F.col(body), "ISO-8859-1"),
-                                             _META_CHARSET, 1))})
+        "_meta_all": F.regexp_extract_all(F.lower(F.decode(F.col(body), "ISO-8859-1")), F.lit(_META_CHARSET), 1)})
+    # Of several declarations the first known one counts.
+    staged = staged.withColumn("_meta_cs", F.expr(
+        "coalesce(try_element_at(filter(_meta_all, x -> trim('_', regexp_replace(x, '[^a-z0-9.]+', '_')) IN ("
+        + ", ".join(f"'{n}'" for n in sorted(KNOWN_CHARSETS)) + ")), 1), '')")).drop("_meta_all")
     staged = staged.withColumns({"_header_label": normalized_label(F.col("_header_cs")),
                                  "_meta_label": normalized_label(F.col("_meta_cs"))})
     header, meta = F.col("_header_cs"), F.col("_meta_cs")
@@ -125,7 +143,7 @@ def decode_body(body: Column, charset: Column, has_bom: Column) -> Column:
     Expects the ``_label`` column (normalised charset) that ``with_charset``
     adds.
     """
-    payload = F.when(has_bom, F.substring(body, 4, 1 << 30)).otherwise(body)
+    payload = F.when(has_bom, F.substr(body, F.lit(4))).otherwise(body)
     is_utf8 = _sql_in("_label", UTF8_NAMES)
     is_latin1 = _sql_in("_label", LATIN1_NAMES)
     in_python = F.when(~is_utf8 & ~is_latin1, payload)

@@ -16,6 +16,9 @@ still count, and a start tag cut off by the end of the input is not a tag.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,16 +39,14 @@ TAG_PATTERN = (
 # One attribute inside a tag: group 1 the name, group 2 the raw value.
 ATTR_PATTERN = r"""([^\s/>"'=][^\s/>=]*+)(?:\s*+=+\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?"""
 
-# Character references decoded in attribute values: the five XML entities and
-# &nbsp; with a semicolon, the four legacy ones without it, and numeric
-# references in decimal or hex.
-NAMED_ENTITIES = {
-    "&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'",
-    "&nbsp;": " ", "&amp": "&", "&lt": "<", "&gt": ">", "&quot": '"',
-}
+# Character references in attribute values: numeric ones, and all names of the
+# HTML standard.  The old names that need no semicolon count without it only
+# where no letter, digit or '=' follows.
 _ENTITY_TOKEN = (r"(&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?"
-                 r"|&(?:amp|lt|gt|quot|apos|nbsp);|&(?:amp|lt|gt|quot)"
-                 r"|[^&]++|&)")
+                 r"|&[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=))|[^&]++|&)")
+_NAMED = json.dumps(html5)
+# What the numbers 128 to 159 stand for: Windows-1252, where it has a character.
+_C1 = "".join(bytes([c]).decode("cp1252", "ignore") or chr(c) for c in range(128, 160))
 
 
 def tag_tokens(html: Column) -> Column:
@@ -65,20 +66,23 @@ def _unquote(raw: Column) -> Column:
 def _code_point_to_string(cp: Column) -> Column:
     invalid = (cp == 0) | ((cp >= 0xD800) & (cp <= 0xDFFF)) | (cp > 0x10FFFF)
     safe = F.when(invalid, F.lit(0xFFFD)).otherwise(cp)
-    return F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+    return (F.when((cp >= 128) & (cp < 160), F.substring(F.lit(_C1), (cp - 127).cast("int"), F.lit(1)))
+            .otherwise(F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")))
 
 
 def unescape_entities(value: Column) -> Column:
     """Decode character references (&amp; &#39; &#x41; ...) in a string."""
-    named = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
+    # Constant text, so the map is built once for a query and not for each row.
+    named = F.from_json(F.lit(_NAMED), "map<string,string>")
 
     def piece(t: Column) -> Column:
         is_hex = t.startswith("&#x") | t.startswith("&#X")
-        digits = F.regexp_replace(t, r"^&#[xX]?|;$", "")
+        digits = F.regexp_replace(t, r"^&#[xX]?0*(?=[0-9a-fA-F])|;$", "")
         number = F.when(F.length(digits) > 7, F.lit(0x110000)).otherwise(
             F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long"))
         return (F.when(t.startswith("&#"), _code_point_to_string(number))
-                .otherwise(F.coalesce(F.try_element_at(named, t), t)))
+                .when(F.length(t) > 2, F.coalesce(F.when(t.startswith("&"), F.try_element_at(named, F.substr(t, F.lit(2)))), t))
+                .otherwise(t))
 
     tokens = F.regexp_extract_all(value, F.lit(_ENTITY_TOKEN), 1)
     return F.array_join(F.transform(tokens, piece), "")

@@ -84,7 +84,7 @@ def remove_dot_segments(path: Column) -> Column:
     only runs for the few paths that need it.
     """
     rooted = path.startswith("/")
-    body = F.when(rooted, F.substring(path, 2, 1 << 30)).otherwise(path)
+    body = F.when(rooted, F.substr(path, F.lit(2))).otherwise(path)
     segments = F.split(body, "/")
 
     def step(acc: Column, seg: Column) -> Column:

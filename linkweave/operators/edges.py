@@ -5,9 +5,9 @@ when it is ok or http_error and carries a body.  Its links are the body
 decoded, its anchors extracted, empty hrefs dropped, resolved in standard mode
 against the final URL, and '' links dropped.
 
-Links are extracted from every usable attempt *before* restricting to current
-pages: the restriction is then a semi-join of small link rows on fetch_id,
-and the wide bodies never cross a shuffle.
+Which attempts are current follows from narrow columns.  A filter of fixed size
+keeps older versions of a page from being parsed without moving any body, and a
+semi-join of the small anchor rows on fetch_id makes it exact.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from linkweave.functions import urls as U
 from linkweave.operators.anchors import drop_empty_links, extract_anchors
 from linkweave.operators.decode import decode_pages
-from linkweave.operators.fetchlog import USABLE_STATUSES, current_pages
+from linkweave.operators.fetchlog import USABLE_STATUSES, current_pages, latest_fetch_per_url
+from linkweave.operators.keyfilter import may_match
 from linkweave.operators.resolve import resolve_links_prefix, resolve_links_standard
 from linkweave.operators.topk import top_k_per_group
-from linkweave.sources.tables import spread_for_cpu
 
 
 def usable_fetches(fetch_log: DataFrame) -> DataFrame:
@@ -36,15 +36,15 @@ def fetch_anchors(fetches: DataFrame) -> DataFrame:
     Columns: fetch_id, url, final_url, base_url, pos, href (+ _base_parts).
     """
     narrow = fetches.select("fetch_id", "url", "final_url", "body", "content_type")
-    decoded = decode_pages(spread_for_cpu(narrow))
+    decoded = decode_pages(narrow)
     return extract_anchors(decoded.drop("charset", "charset_source", "content_type"),
                            base_of="final_url")
 
 
 def current_page_anchors(fetch_log: DataFrame) -> DataFrame:
     """Anchors of current pages only; every anchor, before any dropping."""
-    anchors = fetch_anchors(usable_fetches(fetch_log))
-    current = current_pages(fetch_log).select("fetch_id")
+    current = latest_fetch_per_url(fetch_log).filter(F.col("status").isin(USABLE_STATUSES)).select("fetch_id")
+    anchors = fetch_anchors(usable_fetches(fetch_log).filter(may_match(current, "fetch_id")))
     return anchors.join(current, "fetch_id", "left_semi")
 
 
@@ -72,21 +72,20 @@ def page_outlink_stats(fetch_log: DataFrame) -> DataFrame:
     Pages without any link appear with zeros (left join from the page list).
     """
     anchors = current_page_anchors(fetch_log)
-    kept = drop_empty_links(anchors, "href")
-    resolved = resolve_links_standard(kept)
-    link = F.when(F.col("link") != "", F.col("link"))
+    resolved = resolve_links_standard(anchors)
+    link = F.when((F.col("href") != "") & (F.col("link") != ""), F.col("link"))
     link_host = U.host_of(link)
     src_host = U.host_of(F.col("final_url"))
     per_page = (resolved.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_anchors"),
         F.count(link).alias("n_links"),
         F.count_distinct(link).alias("n_distinct"),
         F.count(F.when(link_host == src_host, 1)).alias("n_internal"),
         F.count(F.when(link_host.isNotNull() & (link_host != F.coalesce(src_host, F.lit(""))), 1))
         .alias("n_external")))
-    n_anchors = anchors.groupBy("url").agg(F.count(F.lit(1)).alias("n_anchors"))
     pages = current_pages(fetch_log).select("url")
     zero = F.lit(0).cast("long")
-    return (pages.join(n_anchors, "url", "left").join(per_page, "url", "left")
+    return (pages.join(per_page, "url", "left")
             .select("url",
                     *[F.coalesce(F.col(c), zero).alias(c) for c in
                       ("n_anchors", "n_links", "n_distinct", "n_internal", "n_external")]))

@@ -83,7 +83,8 @@ def route_fetches(fetched: DataFrame, on_http_error: str = "parse",
         check = F.when(fatal, F.raise_error(F.concat(
             F.lit("fetch rejected by policy: "), F.col("reason"), F.lit(" for "),
             F.coalesce(F.col("url"), F.lit("<null>")))))
-        routed = routed.withColumn("route", F.coalesce(check.cast("string"), F.col("route")))
+        # In a filter, so that no later step can leave the check out.
+        routed = routed.filter(check.cast("string").isNull())
     return routed
 
 

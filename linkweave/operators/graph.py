@@ -33,7 +33,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-12, max_iterations: int = 2000) -> DataFrame:
+              tolerance: float = 1e-12) -> DataFrame:
     """PageRank to convergence.
 
     ``nodes`` has ``url``; ``edges`` has distinct ``src_url``, ``dst_url``
@@ -51,23 +51,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return nodes.select("url", F.lit(0.0).alias("rank"))
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    work = Workspace(spark, "page-rank")
+    edges = work.save(edges, "edges")
     out_degree = edges.groupBy("src_url").agg(F.count(F.lit(1)).alias("out"))
     weighted = (edges.join(out_degree, "src_url")
                 .select("src_url", "dst_url", (1.0 / F.col("out")).alias("w"))
-                .repartition(parts, "src_url")
                 .persist(StorageLevel.MEMORY_AND_DISK))
     dangling_flag = (nodes.select("url")
                      .join(out_degree.select(F.col("src_url").alias("url")), "url", "left_anti")
                      .select("url", F.lit(True).alias("dangling")))
     state = _cut(nodes.select("url").distinct().join(dangling_flag, "url", "left")
                  .select("url", F.coalesce("dangling", F.lit(False)).alias("dangling"),
-                         F.lit(1.0 / n).alias("rank"))
-                 .repartition(parts, "url"))
+                         F.lit(1.0 / n).alias("rank")))
     dangling_mass = state.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     try:
-        for _ in range(max_iterations):
+        while True:
             contrib = (state.select(F.col("url").alias("src_url"), "rank")
                        .join(weighted, "src_url")
                        .groupBy(F.col("dst_url").alias("url"))
@@ -120,30 +119,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return work.finish(found.select("node", F.coalesce("m", "node").alias("component")))
 
 
-def hop_distances(starts: DataFrame, edges: DataFrame,
-                  max_iterations: int = 10_000) -> DataFrame:
+def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Shortest directed hop count from any start node (breadth-first search).
 
     ``starts`` has ``url``; ``edges`` has ``src_url``, ``dst_url``.  Each round
     expands only the newest frontier and drops nodes already reached, so
     every edge is joined at most once.  Returns url, hops for reachable nodes.
     """
-    parts = max(starts.sparkSession.sparkContext.defaultParallelism, 1)
-    adjacency = (edges.select("src_url", "dst_url").distinct()
-                 .repartition(parts, "src_url").persist(StorageLevel.MEMORY_AND_DISK))
-    reached = _cut(starts.select("url").distinct().select("url", F.lit(0).alias("hops")))
-    frontier = reached
-    try:
-        for depth in range(1, max_iterations + 1):
-            nxt = (frontier.select(F.col("url").alias("src_url")).join(adjacency, "src_url")
-                   .select(F.col("dst_url").alias("url")).distinct()
-                   .join(reached.select("url"), "url", "left_anti")
-                   .select("url", F.lit(depth).alias("hops")))
-            nxt = _cut(nxt)
-            if nxt.limit(1).count() == 0:
-                break
-            reached = _cut(reached.union(nxt))
-            frontier = nxt
-    finally:
-        adjacency.unpersist()
-    return reached
+    work = Workspace(starts.sparkSession, "hops")
+    edges = work.save(edges.select("src_url", "dst_url").distinct(), "edges")
+    frontier = reached = work.save(starts.select("url").distinct().select("url", F.lit(0).alias("hops")), "starts")
+    depth = 0
+    while True:
+        depth += 1
+        found = (frontier.select(F.col("url").alias("src_url")).join(edges, "src_url")
+                 .select(F.col("dst_url").alias("url")).distinct()
+                 .join(reached.select("url"), "url", "left_anti"))
+        frontier = work.save(found.select("url", F.lit(depth).alias("hops")), "frontier")
+        if frontier.isEmpty():
+            return work.finish(reached)
+        # Each round only writes what it found.
+        reached = reached.union(frontier)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 MOST_BITS = 1 << 26
 
 
-def may_match(keys: DataFrame, column: str, n_keys: int) -> Column:
+def may_match(keys: DataFrame, column: str) -> Column:
     """A condition on long column ``column`` of another table: true for every
     value in ``keys`` and for few others.
 
-    It saves shuffling long texts to a join that would drop them.  With many
+    It saves moving or parsing long texts that a later join would drop.  With many
     more keys than bits it lets all rows pass; the join after it decides.
     """
-    bits = min(MOST_BITS, 1 << max(int(8 * n_keys).bit_length(), 10))
+    bits = min(MOST_BITS, 1 << max((8 * keys.count()).bit_length(), 10))
     slot = F.pmod(F.xxhash64(column), F.lit(bits))
     words = (keys.select(slot.alias("s")).groupBy(F.expr("s div 32").alias("w"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(s % 32 AS int))")).alias("b")).collect())

@@ -39,8 +39,8 @@ def _recomposed_of(target: str) -> Column:
 @by_names
 def _link_of(href: str, base: str, base_parts: str, resolved: str) -> Column:
     base_scheme = U.parts_of_split(F.col(base_parts))["scheme"]
-    return F.when(F.col(href).isNull() | F.col(base).isNull(), F.lit(None).cast("string")) \
-        .otherwise(U.kept_or_empty(F.col(resolved), base_scheme))
+    return F.when(F.col(href).isNotNull(),
+                  F.coalesce(U.kept_or_empty(F.col(resolved), base_scheme), F.lit("")))
 
 
 def with_reference_resolved(df: DataFrame, base: str, ref: str, out: str,

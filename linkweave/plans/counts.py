@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import uuid
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,31 +118,25 @@ def merge_link_counts(spark: SparkSession, folder: str, run_id: str | None = Non
 
 def merge_run_into(spark: SparkSession, root: str, initial: DataFrame, saved: DataFrame,
                    run: str) -> DataFrame:
-    """Merge ``run`` of ``saved`` into the cumulative table under ``root``."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    root_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = root_path.getFileSystem(conf)
-    ledger_path = f"{root}/merged_runs"
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(ledger_path)):
-        merged = {r["run_id"] for r in spark.read.parquet(ledger_path)
-                  .filter(F.col("run_id") == run).limit(1).collect()}
-        versions = sorted(int(p.getPath().getName().split("=")[1])
-                          for p in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/table"))
-                          if p.getPath().getName().startswith("version="))
-        current = spark.read.parquet(f"{root}/table/version={versions[-1]}")
-    else:
-        merged, versions, current = set(), [0], initial
-        initial.write.mode("errorifexists").parquet(f"{root}/table/version=0")
-        current = spark.read.parquet(f"{root}/table/version=0")
-    if run in merged:
+    """Merge ``run`` of ``saved`` into the cumulative table under ``root``.
+
+    Only the ledger says which table is current, and a table is written to a
+    new folder before the ledger names it, so a stop at any point leaves the
+    last merge as it was and a rerun merges once.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/merged_runs")
+    exists = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    columns = "run_id string, version int, folder string"
+    ledger = spark.read.schema(columns).parquet(f"{root}/merged_runs") if exists else None
+    latest = ledger.orderBy(F.desc("version")).first() if exists else None
+    current = spark.read.parquet(f"{root}/{latest.folder}") if latest else initial
+    if latest and not ledger.filter(F.col("run_id") == run).isEmpty():
         return current
-    updated = S.merge_counts(current, S.run_counts(saved, run))
-    version = versions[-1] + 1
-    updated.write.mode("errorifexists").parquet(f"{root}/table/version={version}")
-    spark.createDataFrame([(run, version)], "run_id string, version int") \
-        .write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(f"{root}/table/version={version}")
+    version = latest.version + 1 if latest else 1
+    name = f"table/{version}-{uuid.uuid4().hex[:12]}"
+    S.merge_counts(current, S.run_counts(saved, run)).write.parquet(f"{root}/{name}")
+    spark.createDataFrame([(run, version, name)], columns).write.mode("append").parquet(f"{root}/merged_runs")
+    return spark.read.parquet(f"{root}/{name}")
 
 
 def write_counts_parquet(spark: SparkSession, folder: str, run_id: str | None = None,

@@ -11,6 +11,7 @@ from linkweave.operators import edges as E
 from linkweave.operators import graph as G
 from linkweave.operators.fetchlog import current_pages, latest_fetch_per_url
 from linkweave.plans.runs import busiest_run
+from linkweave.session import Workspace
 from linkweave.sources.tables import read_table
 
 
@@ -26,7 +27,8 @@ def _page_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     fetch_log = _fetch_log(spark, folder)
     pages = current_pages(fetch_log).select("url")
     page_edges = E.page_to_page_edges(E.link_edges(E.current_page_links(fetch_log)), pages)
-    return pages, page_edges
+    # Saved, so that pages are parsed once however often the graph is read.
+    return pages, Workspace(spark, "page-graph").save(page_edges, "edges")
 
 
 def link_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,8 @@ def host_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the undirected host graph."""
     links = E.current_page_links(_fetch_log(spark, folder))
     hosts = links.select(U.host_of(F.col("final_url")).alias("a"),
-                         U.host_of(F.col("link")).alias("b"))
+                         U.host_of(F.col("link")).alias("b")).distinct()
+    hosts = Workspace(spark, "host-graph").save(hosts, "pairs")
     nodes = (hosts.select(F.col("a").alias("node"))
              .union(hosts.select(F.col("b").alias("node")))
              .filter(F.col("node").isNotNull()).distinct())

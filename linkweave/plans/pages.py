@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from linkweave.operators.anchors import drop_empty_links, extract_anchors
 from linkweave.operators.counts import count_links as count_link_rows
 from linkweave.operators.resolve import resolve_links_prefix, resolve_links_standard
-from linkweave.sources.tables import read_table, spread_for_cpu
+from linkweave.sources.tables import read_table
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Anchors of stored pages; base = first <base href> else the page url."""
-    return extract_anchors(spread_for_cpu(pages.select("page_id", "url", "html")),
+    return extract_anchors(pages.select("page_id", "url", "html"),
                            base_of="url")
 
 

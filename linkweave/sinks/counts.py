@@ -13,6 +13,11 @@ def write_counts_parquet(counts: DataFrame, path: str, mode: str = "error") -> N
     counts.write.mode("errorifexists" if mode == "error" else "append").parquet(path)
 
 
+def replace_run(df: DataFrame, root: str, run: str, run_col: str = "run_id") -> None:
+    """Make ``df`` all that ``root`` holds of ``run``, also if ``df`` is empty."""
+    df.drop(run_col).write.mode("overwrite").parquet(f"{root}/{run_col}={run}")
+
+
 def write_run(df: DataFrame, root: str, run_col: str = "run_id") -> None:
     """Write ``df`` under ``root`` partitioned by run.
 

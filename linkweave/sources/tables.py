@@ -17,20 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
-
-    A large table already arrives in many more splits than there are cores,
-    and is returned unchanged.  A small file written as one row group arrives
-    as one split; it is round-robin repartitioned so that tokenizing and
-    decoding use every core instead of one.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def stream_source_path(folder: str, name: str) -> str:
     """Path pattern for reading table ``name`` as a file stream.
 
