@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time; one longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
@@ -48,9 +48,11 @@ def text_slices(array: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         end = min(max(end, first + 1), rows)
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
+    # A Python worker lives on after its task; what it no longer needs goes back.
+    pa.default_memory_pool().release_unused()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     powers = np.full(size, _BASE, np.uint64)
     inverses = np.full(size, _BASE_INVERSE, np.uint64)
@@ -72,7 +74,7 @@ class RollingHash:
     """64-bit hashes of any substring of a byte array, by prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(int(len(data)).bit_length(), 16)
+        size = 1 << max(int(len(data) - 1).bit_length(), 20)
         powers, self._inverses = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=self._sums[1:])

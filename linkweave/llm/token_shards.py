@@ -134,7 +134,9 @@ def decompress(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, firs
     begin = np.where(rule, starts[which] if len(starts) else 0, len(ids) - first_rule + symbols.astype(np.int64))
     ends = np.cumsum(size)
     total = int(ends[-1]) if len(ends) else 0
-    return ids[np.repeat(begin - (ends - size), size) + np.arange(total)]
+    places = np.arange(total, dtype=np.int32)
+    places += np.repeat((begin - (ends - size)).astype(np.int32), size)
+    return ids[places]
 
 
 def _shard_schema(key: T.DataType) -> T.StructType:

@@ -20,9 +20,9 @@ from linkweave.llm.textarrays import text_slices
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Bytes of text whose distinct words are encoded together.
-WORDS_BYTES = 12 << 20
+WORDS_BYTES = 6 << 20
 _ENCODE_AT_ONCE = 20_000
-_KNOWN_PIECES = 1_000_000
+_KNOWN_PIECES = 400_000
 
 # Words of these characters only need no Unicode normalisation and hold no
 # special token (<) or contraction ('), so their pieces follow from simple runs.
@@ -63,7 +63,9 @@ def _gather(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> tuple[np.
     lengths = counts[codes]
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return ids[np.repeat(begins[codes] - (ends - lengths), lengths) + np.arange(total)], ends
+    places = np.arange(total, dtype=np.int32)
+    places += np.repeat((begins[codes] - (ends - lengths)).astype(np.int32), lengths)
+    return ids[places], ends
 
 
 def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
