@@ -18,17 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkweave.llm.tokens import token_slices
+from linkweave.llm.tokens import WORDS_BYTES, token_slices
 from linkweave.session import Workspace, ship_package
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0,
+                 words_bytes: int = WORDS_BYTES) -> DataFrame:
     """Token ids of each document and ``end_id``, cut every ``capacity`` ids.
 
     Returns doc_id, piece (from 0), start (the document's ids before the
     piece), length and ids (little-endian unsigned 32-bit).  A null text is
     empty and gives one piece with ``end_id``; repeated rows give repeated
-    pieces; other columns of ``docs`` are left out.
+    pieces; other columns of ``docs`` are left out.  ``words_bytes`` of text are
+    encoded together.
     """
     ship_package(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(definition)
@@ -39,7 +41,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id:
 
     def cut(batches):
         for batch in batches:
-            for first, end, ids, offsets in token_slices(vocabulary.value, batch.column("text")):
+            for first, end, ids, offsets in token_slices(vocabulary.value, batch.column("text"), words_bytes):
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
                 begins = offsets[:-1] + np.arange(end - first)
                 sizes = np.diff(offsets) + 1

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from linkweave.llm.textarrays import text_slices
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Bytes of text whose distinct words are encoded together.
-WORDS_BYTES = 6 << 20
+#: Bytes of text whose distinct words are encoded together: more save time, fewer save memory.
+WORDS_BYTES = 12 << 20
 _ENCODE_AT_ONCE = 20_000
 _KNOWN_PIECES = 400_000
 
@@ -131,13 +131,13 @@ def _encode_words(definition: str, words: pa.Array) -> tuple[np.ndarray, np.ndar
     return _gather(np.concatenate((ids, more)), counts, order)[0], counts[order]
 
 
-def token_slices(definition: str, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def token_slices(definition: str, texts: pa.Array, limit: int = WORDS_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, ids, offsets) for the rows of a string array.
 
     ``definition`` is the content of the vocabulary file.
     """
     texts = texts.fill_null("")
-    for first, end, _, _ in text_slices(texts, WORDS_BYTES):
+    for first, end, _, _ in text_slices(texts, limit):
         words = pc.ascii_split_whitespace(texts.slice(first, end - first))
         lists = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
