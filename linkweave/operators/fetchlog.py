@@ -9,6 +9,8 @@ pruning keeps off the wire.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +118,22 @@ def retry_queue(fetch_log: DataFrame) -> DataFrame:
                     F.col("_l.fetched_at").alias("last_attempt"), "n_failures"))
 
 
+def stale_pages(fetch_log: DataFrame, cutoff: datetime | None = None) -> DataFrame:
+    """Current pages whose latest ok fetch is older than ``cutoff``.
+
+    Without a cutoff it lies 30 days before the latest attempt of the log.  A
+    page that now answers with an error page is judged by its last ok fetch;
+    pages without one are left out.  Returns url, last_success.
+    """
+    newest = fetch_log.agg((F.max("fetched_at") - F.expr("INTERVAL '720' HOUR")).alias("limit"))
+    limit = newest if cutoff is None else newest.select(F.lit(cutoff).alias("limit"))
+    success = (fetch_log.filter(F.col("status") == "ok").groupBy("url")
+               .agg(F.max("fetched_at").alias("last_success")))
+    # One row, so every task gets it.
+    old = success.join(F.broadcast(limit), F.col("last_success") < F.col("limit"))
+    return old.join(current_pages(fetch_log), "url", "left_semi").select("url", "last_success")
+
+
 def redirect_report(fetch_log: DataFrame) -> DataFrame:
     """Per (url, final_url) where the response came from another URL."""
     return (fetch_log.filter(F.col("final_url").isNotNull()
