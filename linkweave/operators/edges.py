@@ -41,17 +41,35 @@ def fetch_anchors(fetches: DataFrame) -> DataFrame:
                            base_of="final_url")
 
 
+def anchors_of_fetches(fetch_log: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Anchors of the attempts whose fetch_id is in ``chosen``.
+
+    Bodies are parsed where they are read; only anchors are shuffled.
+    """
+    anchors = fetch_anchors(usable_fetches(fetch_log).filter(may_match(chosen, "fetch_id")))
+    return anchors.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+
+
 def current_page_anchors(fetch_log: DataFrame) -> DataFrame:
     """Anchors of current pages only; every anchor, before any dropping."""
-    current = latest_fetch_per_url(fetch_log).filter(F.col("status").isin(USABLE_STATUSES)).select("fetch_id")
-    anchors = fetch_anchors(usable_fetches(fetch_log).filter(may_match(current, "fetch_id")))
-    return anchors.join(current, "fetch_id", "left_semi")
+    return anchors_of_fetches(
+        fetch_log, latest_fetch_per_url(fetch_log).filter(F.col("status").isin(USABLE_STATUSES)))
 
 
-def links_of_anchors(anchors: DataFrame) -> DataFrame:
-    """Standard-mode links of anchors: empty hrefs and '' links dropped."""
-    kept = drop_empty_links(anchors, "href")
-    return resolve_links_standard(kept).filter(F.col("link") != "")
+def links_of_anchors(anchors: DataFrame, resolve: str = "standard", keep_empty: bool = False) -> DataFrame:
+    """Links of anchors, resolved by the ``standard`` rules or by ``prefix``
+    against the requested url.
+
+    Empty hrefs and '' links are dropped, unless ``keep_empty``; then every
+    anchor gives a link, '' where its href is missing.
+    """
+    if resolve not in ("standard", "prefix"):
+        raise ValueError(f"resolve must be standard or prefix: {resolve}")
+    kept = drop_empty_links(anchors, "href", keep_empty)
+    links = resolve_links_standard(kept) if resolve == "standard" else resolve_links_prefix(kept)
+    if keep_empty:
+        return links.withColumn("link", F.coalesce("link", F.lit("")))
+    return links.filter(F.col("link") != "")
 
 
 def current_page_links(fetch_log: DataFrame) -> DataFrame:

@@ -34,8 +34,22 @@ def link_counts_by_host(lines: DataFrame) -> DataFrame:
                                       F.count_distinct("v").alias("n_distinct"))
 
 
-def link_file_bad_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not usable absolute links, with the first failing check.
+def sample_lines(lines: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each line with probability ``fraction``, the same ones for the same
+    seed however the table is stored.
+
+    A hash of seed, line and copy number decides, so copies of a line are drawn
+    independently.
+    """
+    copies = lines.groupBy("file_path", "line_no", "value").agg(F.count(F.lit(1)).alias("n"))
+    numbered = copies.select("file_path", "line_no", "value", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "file_path", "line_no", "copy"), F.lit(1 << 40))
+    return numbered.filter(draw < int(fraction * (1 << 40))).drop("copy")
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Every line with the first check it fails as a usable absolute link, or
+    null: file_path, line_no, value, reason.
 
     Checks, in order: error_message (the line or the previous line of the same
     file starts with 'Fetch failed for '), blank, padded, escape_text
@@ -60,8 +74,7 @@ def link_file_bad_lines(lines: DataFrame) -> DataFrame:
               .when(F.char_length(v) > MAX_LINK_CHARS, "too_long"))
     reason = F.when(F.coalesce(F.col("_prev_marker"), F.lit(False)), "error_message") \
         .otherwise(reason)
-    return (with_prev.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("file_path", "line_no", "value", "reason"))
+    return with_prev.select("file_path", "line_no", "value", reason.alias("reason"))
 
 
 def file_page_key(col: str = "file_path") -> F.Column:

@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import uuid
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +38,13 @@ def private_database_url(name: str = "counts") -> str:
     return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:10]};create=true"
 
 
+def connection_properties(url: str, properties: dict[str, str] | None = None) -> dict[str, str]:
+    """``properties`` (user, password, driver), with the driver of a private
+    database filled in."""
+    default = {"driver": DERBY_DRIVER} if url.startswith("jdbc:derby") else {}
+    return default | (properties or {})
+
+
 def cast_counts(spark: SparkSession, folder: str, run_id: str | None = None,
                 count_type: str = "int") -> DataFrame:
     """One run's saved rows typed for the SQL table: link string, count int."""
@@ -176,29 +181,32 @@ def read_counts_parquet(spark: SparkSession, folder: str, run_id: str | None = N
 
 
 def write_counts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
-                      table: str = "link_counts", quarantine: str | None = None) -> DataFrame:
+                      table: str = "link_counts", quarantine: str | None = None,
+                      properties: dict[str, str] | None = None) -> DataFrame:
     """Append all saved rows to an empty SQL table ``link VARCHAR(500), count
     INT``, rejected rows to a quarantine folder; read the table back."""
     target = url or private_database_url()
-    props = {"driver": DERBY_DRIVER} if target.startswith("jdbc:derby") else {}
+    props = connection_properties(target, properties)
     rejected = J.append_counts(_saved(spark, folder).select("link", "count"), target, table, props)
     rejected.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "rejected"))
     return J.read_counts(spark, target, table, props).select("link", "count")
 
 
 def read_counts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
-                     table: str = "counted_links", num_partitions: int = 4) -> DataFrame:
+                     table: str = "counted_links", num_partitions: int = 4,
+                     properties: dict[str, str] | None = None) -> DataFrame:
     """Scan the SQL counts table in parallel.  The table is first filled with
     the rows of counted_links (nulls and repeats as they are)."""
     target = url or private_database_url()
-    props = {"driver": DERBY_DRIVER} if target.startswith("jdbc:derby") else {}
+    props = connection_properties(target, properties)
     J.fill_table(_table(spark, folder), target, table, props)
     return J.read_counts(spark, target, table, props, num_partitions).select("link", "count")
 
 
 def load_counts_to_sql(spark: SparkSession, folder: str, run_id: str | None = None,
                        url: str | None = None, table: str = "counted_links",
-                       quarantine: str | None = None) -> DataFrame:
+                       quarantine: str | None = None,
+                       properties: dict[str, str] | None = None) -> DataFrame:
     """Upload stage: append one run's saved counts to the SQL table.
 
     The table starts as counted_links.  The run's rows (repeats kept) are
@@ -209,7 +217,7 @@ def load_counts_to_sql(spark: SparkSession, folder: str, run_id: str | None = No
     saved = _saved(spark, folder)
     run = _run(saved, run_id)
     target = url or private_database_url()
-    props = {"driver": DERBY_DRIVER} if target.startswith("jdbc:derby") else {}
+    props = connection_properties(target, properties)
     J.fill_table(_table(spark, folder), target, table, props)
     rows = saved.filter(F.col("run_id") == run).select("link", "count")
     rejected = J.append_once(rows, target, table, f"run-{run}", props)

@@ -3,15 +3,20 @@ links, and the page-to-page and host-to-host graphs derived from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkweave.functions import urls as U
 from linkweave.operators import edges as E
 from linkweave.operators import graph as G
-from linkweave.operators.fetchlog import current_pages, latest_fetch_per_url
+from linkweave.operators import history as H
+from linkweave.operators.fetchlog import current_pages, host_fetch_health, latest_fetch_per_url
+from linkweave.operators.ranking import with_rank
+from linkweave.operators.redirects import link_counts_after_redirects as count_after_redirects
+from linkweave.operators.redirects import redirects
 from linkweave.plans.runs import busiest_run
-from linkweave.session import Workspace
+from linkweave.session import Workspace, scratch_path
+from linkweave.sinks.linkfiles import write_page_files
 from linkweave.sources.tables import read_table
 
 
@@ -91,6 +96,55 @@ def new_link_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return E.new_link_frontier(E.link_edges(E.current_page_links(fetch_log)), known)
 
 
+def crawl_frontier_priority(spark: SparkSession, folder: str, output: str | None = None,
+                            next_run: str = "next") -> DataFrame:
+    """All never-crawled links, ranked as the next run's seed list.
+
+    Links on more pages come first, then those whose host answered more of its
+    fetches; hosts never fetched come last.  The list is saved under ``output``
+    as the seeds of ``next_run``.  Returns rank, url, n_pages, ok_share.
+    """
+    health = host_fetch_health(_fetch_log(spark, folder)).select("host", "ok_share")
+    found = new_link_frontier(spark, folder).select(
+        F.col("link").alias("url"), "n_pages", U.host_of(F.col("link")).alias("host"))
+    order = [F.col("n_pages").desc(), F.col("ok_share").desc_nulls_last(), F.col("url").asc()]
+    ranked = with_rank(found.join(health, "host", "left").select("url", "n_pages", "ok_share"), order)
+    path = output or scratch_path(spark, "frontier")
+    ranked.withColumn("run_id", F.lit(next_run)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select("rank", "url", "n_pages", "ok_share")
+
+
+def link_counts_after_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of current pages counted by the page they finally lead to."""
+    return count_after_redirects(_edges(spark, folder), redirects(_fetch_log(spark, folder)))
+
+
+def page_link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each link appeared on a page, was last seen and was gone."""
+    return H.page_link_history(_fetch_log(spark, folder))
+
+
+def extract_links_to_page_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every current page's links in document order, stored as one text file
+    per page key.
+
+    Under ``output`` lie ``links`` (the table returned: url, page_key, pos,
+    link), ``link_files`` (a page without links has an empty file) and
+    ``links_set_aside`` (links with a line break, which no file can hold).
+    """
+    fetch_log, root = _fetch_log(spark, folder), output or scratch_path(spark, "page-links")
+    page_key = U.page_key_dash(F.col("url")).alias("page_key")
+    in_page = Window.partitionBy("url").orderBy("pos")
+    links = E.current_page_links(fetch_log).select(
+        "url", page_key, F.row_number().over(in_page).cast("int").alias("pos"), "link")
+    links.write.mode("errorifexists").parquet(f"{root}/links")
+    links = spark.read.parquet(f"{root}/links")
+    pages = current_pages(fetch_log).select(page_key).distinct()
+    write_page_files(links, pages, f"{root}/link_files") \
+        .write.mode("errorifexists").parquet(f"{root}/links_set_aside")
+    return links
+
+
 def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Current pages no other current page links to."""
     pages, page_edges = _page_graph(spark, folder)

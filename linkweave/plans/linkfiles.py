@@ -56,13 +56,15 @@ def link_file_bad_lines(spark: SparkSession, folder: str,
                         quarantine: str | None = None) -> DataFrame:
     """Lines that are not usable absolute links, with the reason.
 
-    The failing lines are written to a quarantine table (Parquet, under
-    ``quarantine`` or a new folder below the checkpoint folder) and read back.
+    All lines are checked once and written under ``quarantine`` (or a new folder
+    below the checkpoint folder): failing ones to ``check=failed``, which is read
+    back, the others to ``check=passed`` for counting.
     """
-    bad = LF.link_file_bad_lines(_lines(spark, folder))
-    target = quarantine or scratch_path(spark, "bad-lines")
-    bad.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    checked = LF.check_lines(_lines(spark, folder)).withColumn(
+        "check", F.when(F.col("reason").isNull(), "passed").otherwise("failed"))
+    target = quarantine or scratch_path(spark, "checked-lines")
+    checked.write.mode("errorifexists").partitionBy("check").parquet(target)
+    return spark.read.schema(checked.schema).parquet(target).filter(F.col("check") == "failed").drop("check")
 
 
 def approx_distinct_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,20 +91,18 @@ def approx_top_links(spark: SparkSession, folder: str) -> DataFrame:
     N or more are reported, which includes every value at 1% and excludes
     every value under 0.5%.
     """
-    lines = _lines(spark, folder)
-    n = lines.count()
-    sketch = lines.agg(F.expr("approx_top_k(value, 200, 10000)").alias("top"))
-    items = sketch.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("link"), F.col("t.count").cast("double").alias("est_count"))
-    return items.filter(F.col("est_count") >= 0.0075 * n)
+    sketch = _lines(spark, folder).agg(F.expr("approx_top_k(value, 200, 10000)").alias("top"),
+                                       F.count(F.lit(1)).alias("n"))
+    items = sketch.select("n", F.explode("top").alias("t")).select(
+        "n", F.col("t.item").alias("link"), F.col("t.count").cast("double").alias("est_count"))
+    return items.filter(F.col("est_count") >= 0.0075 * F.col("n")).drop("n")
 
 
 def sample_links(spark: SparkSession, folder: str, fraction: float = 0.01,
                  seed: int = 20240101) -> DataFrame:
-    """A repeatable Bernoulli sample of link file lines (each kept with
-    probability ``fraction``)."""
-    return _lines(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed) \
-        .select("file_path", "line_no", "value")
+    """A repeatable sample of link file lines, each kept with probability
+    ``fraction``."""
+    return LF.sample_lines(_lines(spark, folder), fraction, seed)
 
 
 def read_link_lines(spark: SparkSession, folder: str, export: str | None = None) -> DataFrame:
@@ -120,17 +120,19 @@ def read_link_lines(spark: SparkSession, folder: str, export: str | None = None)
     return read_lines(spark, target)
 
 
-def write_link_lines(spark: SparkSession, folder: str, export: str | None = None) -> DataFrame:
+def write_link_lines(spark: SparkSession, folder: str, export: str | None = None,
+                     set_aside: str | None = None) -> DataFrame:
     """Export each page's links as a file named by its page key, read back.
 
-    Returns page_key, pos, link of every written line; values with a line
-    break are set aside, not written.
+    Returns page_key, pos, link of every written line.  Values with a line
+    break can't be written and go to the table ``set_aside`` with their reason.
     """
     lines = _lines(spark, folder).dropDuplicates(["file_path", "line_no"])
     keyed = lines.select(LF.file_page_key("file_path").alias("page_key"),
                          F.col("line_no").alias("pos"), F.col("value").alias("link"))
     target = export or scratch_path(spark, "page-files")
-    write_lines(keyed, target)
+    write_lines(keyed, target).write.mode("errorifexists").parquet(
+        set_aside or scratch_path(spark, "lines-set-aside"))
     names = keyed.select("page_key").distinct()
     named = names.select("page_key", file_name_for(F.col("page_key")).alias("file"))
     back = read_link_files_numbered(spark, target)

@@ -22,7 +22,8 @@ def write_run(df: DataFrame, root: str, run_col: str = "run_id") -> None:
     """Write ``df`` under ``root`` partitioned by run.
 
     Dynamic partition overwrite replaces exactly the run partitions present
-    in ``df``; every other run's folder is left untouched.
+    in ``df``; every other run's folder is left untouched.  Rows are gathered by
+    run first, a large run in several tasks, so that runs have few files.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", run_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(run_col).parquet(root))

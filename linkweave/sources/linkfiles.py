@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -22,13 +22,13 @@ def read_link_files_numbered(spark: SparkSession, path: str) -> DataFrame:
     """Files written by ``write_link_lines`` with their line numbers.
 
     Columns: file (the page's file name), pos (1-based line number), link.
-    Each file is read whole (a page's link list is small), so numbering needs
-    no sort; a final line break ends the last line and adds no empty line.
+    Lines are read one by one, a long file by several tasks; where a task began
+    in the file and the order it read in give the number.
     """
-    whole = (spark.read.schema("value string, file string").text(path, wholetext=True)
-             .select(F.col("file"), F.col("value")))
-    body = F.when(F.col("value").endswith("\n"),
-                  F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    lines = whole.filter(F.col("value") != "").select(
-        "file", F.posexplode(F.split(body, "\n", -1)).alias("_i", "link"))
-    return lines.select("file", (F.col("_i") + 1).cast("int").alias("pos"), "link")
+    lines = (spark.read.schema("value string, file string").text(path, lineSep="\n")
+             .select("file", "value", F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_read")))
+    in_file = Window.partitionBy("file").orderBy("_path", "_start", "_read")
+    return lines.select("file", F.row_number().over(in_file).cast("int").alias("pos"),
+                        F.col("value").alias("link"))

@@ -2,21 +2,22 @@
 
 All jobs read Parquet files as they land (``readStream``), with progress in a
 checkpoint under the shared checkpoint folder, and write through
-``foreachBatch`` into a result folder partitioned by ``batch_id``:
-
-* each micro-batch writes only its own partition, with dynamic partition
-  overwrite, so a batch replayed after a failure replaces what it wrote
-  before instead of adding to it (exactly-once output);
-* the result table is the sum over batch partitions per key, so a key's value
-  is updated by every batch that touches it, and late rows simply land in a
-  later batch: no watermark is needed and no row is dropped for lateness;
+``foreachBatch`` into a table with one row per key:
+
+* each micro-batch is merged into the table and gives its next version, a
+  folder named for the batch; late rows simply land in a later batch, so no
+  watermark is needed and no row is dropped for lateness;
+* a batch replayed after a failure finds its version complete and changes
+  nothing, or merges into the version before it once more;
 * a restart resumes from the checkpoint's last committed offset.
 
-``compact`` folds the batch partitions into one per-key table.
+The table is as large as its keys, not as the input; larger batches merge it
+less often.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,50 +44,75 @@ SAVED_COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def _batch_writer(output: str, transform: Callable[[DataFrame], DataFrame]):
+def _versions(spark: SparkSession, output: str) -> dict[int, str]:
+    """The complete versions of a result table: batch number to folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [status.getPath().getParent().toString() for status in found]
+    return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+
+
+def _merge(parts: DataFrame, value: str) -> DataFrame:
+    return parts.groupBy(*[c for c in parts.columns if c != value]).agg(F.sum(value).cast("long").alias(value))
+
+
+def _batch_merger(output: str, transform: Callable[[DataFrame], DataFrame], value: str):
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (transform(batch).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(output))
+        spark = batch.sparkSession
+        versions = _versions(spark, output)
+        if batch_id in versions:
+            return
+        rows = transform(batch)
+        earlier = [b for b in versions if b < batch_id]
+        if earlier:
+            rows = _merge(spark.read.parquet(versions[max(earlier)]).unionByName(rows), value)
+        target = f"{output}/{batch_id}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(target)
+        written.append(target)
+        # The version before stays for those who read it now.
+        if len(written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
     return write
 
 
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, output: str,
                checkpoint: str, transform: Callable[[DataFrame], DataFrame],
-               files_per_batch: int | None = None, available_now: bool = True,
+               files_per_batch: int | None = None, bytes_per_batch: int | None = None,
+               available_now: bool = True, value: str = "count",
                stateful: Callable[[DataFrame], DataFrame] | None = None):
     """Start a stream over Parquet files under ``source``.
 
     ``stateful`` is applied to the streaming DataFrame before the batches
     (e.g. a deduplication whose state lives in the checkpoint); ``transform``
-    is applied to each micro-batch.  With ``available_now`` the query
-    processes what is there (in batches of ``files_per_batch`` files) and
-    stops; otherwise it keeps running.  Returns the StreamingQuery.
+    gives the rows of a micro-batch per key, whose ``value`` is added to the
+    table under ``output``.  A batch takes ``files_per_batch`` files or about
+    ``bytes_per_batch`` bytes.  With ``available_now`` the query processes what
+    is there and stops; otherwise it keeps running.  Returns the StreamingQuery.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     stream = reader.parquet(source)
     if stateful is not None:
         stream = stateful(stream)
-    writer = (stream.writeStream.foreachBatch(_batch_writer(output, transform))
+    writer = (stream.writeStream.foreachBatch(_batch_merger(output, transform, value))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
 
 
-def read_result(spark: SparkSession, output: str, keys: list[str], value: str) -> DataFrame:
-    """The result table: ``value`` summed over batch partitions per key."""
-    return (spark.read.parquet(output).groupBy(*keys)
-            .agg(F.sum(value).cast("long").alias(value)))
-
-
-def compact(spark: SparkSession, output: str, target: str, keys: list[str],
-            value: str) -> DataFrame:
-    """Fold all batch partitions into one per-key table at ``target``."""
-    read_result(spark, output, keys, value).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+def read_result(spark: SparkSession, output: str) -> DataFrame:
+    """The latest version of a stream's table."""
+    versions = _versions(spark, output)
+    if not versions:
+        raise ValueError(f"no batch has been written to {output}")
+    return spark.read.parquet(versions[max(versions)])
 
 
 def link_counts_of_fetches(batch: DataFrame) -> DataFrame:

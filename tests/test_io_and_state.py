@@ -92,12 +92,17 @@ def test_stream_restart_neither_loses_nor_doubles(spark, scratch, data_root):
                  files_per_batch=1).awaitTermination()
     for i, part in enumerate(parts[2:], start=2):
         part.coalesce(1).write.parquet(f"{source}/part{i}")
-    S.run_stream(spark, f"{source}/*", S.LINK_LINES_SCHEMA, out, ckpt, S.line_counts,
-                 files_per_batch=1).awaitTermination()
-    got = {r.link: r["count"] for r in S.read_result(spark, out, ["link"], "count").collect()}
+    second = S.run_stream(spark, f"{source}/*", S.LINK_LINES_SCHEMA, out, ckpt, S.line_counts,
+                          files_per_batch=1)
+    second.awaitTermination()
+    got = {r.link: r["count"] for r in S.read_result(spark, out).collect()}
     expected = {r.value: r["count"] for r in lines.groupBy("value").count().collect()}
     assert got == expected
-    assert spark.read.parquet(out).select("batch_id").distinct().count() >= 2
+    assert second.lastProgress["batchId"] >= 3
+    assert S.read_result(spark, out).groupBy("link").count().filter("count > 1").isEmpty()
+    # A replay of the last batch finds it merged already.
+    S._batch_merger(out, S.line_counts, "count")(lines, second.lastProgress["batchId"])
+    assert {r.link: r["count"] for r in S.read_result(spark, out).collect()} == expected
 
 
 def test_stream_upsert_applies_each_saved_row_once(spark, scratch, data_root):
@@ -107,7 +112,7 @@ def test_stream_upsert_applies_each_saved_row_once(spark, scratch, data_root):
     saved.coalesce(1).write.parquet(f"{source}/b")
     S.run_stream(spark, f"{source}/*", S.SAVED_COUNTS_SCHEMA, out, ckpt, S.saved_counts_increment,
                  files_per_batch=1, stateful=S.distinct_saved_rows).awaitTermination()
-    got = {r.link: r["count"] for r in S.read_result(spark, out, ["link"], "count").collect()}
+    got = {r.link: r["count"] for r in S.read_result(spark, out).collect()}
     expected = {r.link: r.c for r in saved.select("run_id", "link", "count").distinct()
                 .groupBy("link").agg(F.sum("count").alias("c")).collect()}
     assert got == expected
