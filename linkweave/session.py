@@ -106,8 +106,14 @@ class Workspace:
 _SHIPPED: set[str] = set()
 
 
+#: Rows go to Python workers in batches of so many bytes, since whole pages and
+#: texts are long; a session that sets another size than Spark's default keeps it.
+BATCH_BYTES, _DEFAULT_BATCH_BYTES = "4m", "67108864b"
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make ``linkweave`` importable in executors' Python workers.
+    """Make ``linkweave`` importable in executors' Python workers, and keep the
+    batches sent to them small.
 
     Steps that run Python on executors (pandas UDFs, ``mapInPandas``,
     ``foreachPartition``) call this.  The package is zipped once per
@@ -116,6 +122,9 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(batch_bytes) == _DEFAULT_BATCH_BYTES:
+        spark.conf.set(batch_bytes, BATCH_BYTES)
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
