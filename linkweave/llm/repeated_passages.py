@@ -117,7 +117,7 @@ def _blocks(contexts: DataFrame, length: int, size: int) -> DataFrame:
     them share, and of all their bytes (null if the text ends before)."""
     def split(batches):
         for batch in batches:
-            for begin, _, data, offsets in text_slices(batch.column("bytes"), 1 << 20):
+            for begin, _, data, offsets in text_slices(batch.column("bytes")):
                 hashes = RollingHash(data)
                 n = batch.column("blocks").to_numpy()[begin:begin + len(offsets) - 1]
                 text = np.repeat(np.arange(len(n)), n)

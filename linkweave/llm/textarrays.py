@@ -7,6 +7,7 @@ task's memory depends on its largest single text and not on its row count.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time; one longer text is handled alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
@@ -25,6 +26,17 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
+def return_freed_memory() -> None:
+    """Give memory that nothing uses back to the system.
+
+    A Python worker lives on after its task, beside those of later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def text_slices(array: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) over a string or binary array.
 
@@ -48,8 +60,7 @@ def text_slices(array: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         end = min(max(end, first + 1), rows)
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
-    # A Python worker lives on after its task; what it no longer needs goes back.
-    pa.default_memory_pool().release_unused()
+    return_freed_memory()
 
 
 @lru_cache(maxsize=1)
@@ -74,7 +85,7 @@ class RollingHash:
     """64-bit hashes of any substring of a byte array, by prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(int(len(data) - 1).bit_length(), 20)
+        size = 1 << max(int(len(data) - 1).bit_length(), 18)
         powers, self._inverses = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=self._sums[1:])
