@@ -7,8 +7,10 @@ edit distance becomes a small Hamming distance.  Sampling a few steps of each
 walk gives keys that close sequences share, and several walks and samples reach
 the recall wanted.  An exact edit distance follows.
 
-Windows begin where a document has three words in a row that some item has too;
-within the allowed edits every item keeps such a run.
+Within the allowed edits every item keeps a run of up to three words.  Where a
+document has such a run, the run's places in the items tell where an item that
+holds it may begin, give or take the allowed edits.  A window begins at each of
+these words.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from linkweave.session import ship_package
 #: Share of an item's words that may differ.
 EDITS = 0.2
 WALKS, SAMPLES, STEPS_A_SAMPLE = 6, 6, 3
-#: Windows also begin up to so many words before the first shared run.
-EARLIER = 3
 #: Items are compared in blocks of so many, each sent to all tasks.
 ITEMS_A_BLOCK = 20_000
 RUN = 3
+#: Windows that are embedded at a time.
+_WINDOWS = 4096
 _DRAW = np.random.default_rng(4)
 _STEP = _DRAW.integers(1, 2**64, (WALKS, 4096), np.uint64) | np.uint64(1)
 _SAMPLE = _DRAW.random((WALKS, SAMPLES, STEPS_A_SAMPLE))
@@ -47,24 +49,41 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return RollingHash(plain).of(starts, ends), first, starts, ends
 
 
+def _allowed(words: np.ndarray) -> np.ndarray:
+    """How many words of items with so many words may differ."""
+    return (EDITS * words + 1e-9).astype(np.int64)
+
+
 def _size_class(words: int) -> int:
     """Items whose word counts differ by up to a quarter share their samples."""
     return int(np.log(max(words, 1)) / np.log(1.25))
 
 
+@lru_cache(maxsize=64)
+def _sampled(walk: int, classes: tuple[int, ...]) -> list[list[tuple[int, int, np.uint64]]]:
+    """For each step of a walk, the class, sample and place in it that take the step's word."""
+    # A class's samples lie in the steps that its shortest items cover.
+    steps = [(_SAMPLE[walk] * max(2 * 1.25 ** c, 1)).astype(int).tolist() for c in classes]
+    taken = [[] for _ in range(max((max(map(max, x)) for x in steps), default=-1) + 1)]
+    for i, samples in enumerate(steps):
+        for sample, places in enumerate(samples):
+            for place, step in enumerate(places):
+                taken[step].append((i, sample, np.uint64(place * SAMPLES + sample)))
+    return taken
+
+
 def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, classes: list[int]) -> np.ndarray:
     """Keys by (size class, start, walk and sample) of windows from ``starts``
     on; a walk stays at 0 once it has left its text."""
     keys = np.zeros((len(classes), len(starts), WALKS * SAMPLES), np.uint64)
     for walk in range(WALKS):
-        # A class's samples lie in the steps that its shortest items cover.
-        steps = {c: (_SAMPLE[walk] * max(2 * 1.25 ** c, 1)).astype(int) for c in classes}
         at = starts.copy()
-        for step in range(max(int(x.max()) for x in steps.values()) + 1):
+        for step, taken in enumerate(_sampled(walk, tuple(classes))):
             word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-            for i, c in enumerate(classes):
-                for sample, place in np.argwhere(steps[c] == step):
-                    keys[i, :, walk * SAMPLES + sample] += mix(word + np.uint64(place * SAMPLES + sample))
+            # Classes that sample a word for the same place need one value.
+            values = {x: mix(word + x) for x in {x for _, _, x in taken}}
+            for i, sample, place in taken:
+                keys[i, :, walk * SAMPLES + sample] += values[place]
             at += (mix(word * _STEP[walk, step % 4096]) >> np.uint64(63)).astype(np.int64)
         for i, c in enumerate(classes):
             for sample in range(SAMPLES):
@@ -103,17 +122,31 @@ class _Items:
                     self.ids.append(ids[begin + i])
                     self.words.append(words[first[i]:first[i + 1]])
         sizes = np.array([len(x) for x in self.words], np.int64)
-        self.longest = int(sizes.max()) if len(sizes) else 0
         self.classes = sorted({_size_class(n) for n in sizes.tolist()})
         flat = np.concatenate(self.words) if self.words else np.empty(0, np.uint64)
         ends = np.cumsum(sizes)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        self.runs = np.unique(np.concatenate([_runs(flat, text, min(RUN, n)) for n in {*sizes.tolist(), RUN} if n <= RUN])
-                              if len(flat) else flat)
+        self.edits = _allowed(sizes)
+        # The edits leave a run of this length, wherever they are.
+        kept = np.minimum(-(-(sizes - self.edits) // (self.edits + 1)), RUN)
+        self.lengths = np.unique(kept).tolist()
+        runs, places = [flat], [np.empty((0, 2), np.int64)]
+        for length in self.lengths:
+            run = _runs(flat, text, length)
+            at = np.flatnonzero((run != 0) & (kept[text[:len(run)]] == length))
+            runs.append(run[at])
+            places.append(np.stack((at - (ends - sizes)[text[at]], self.edits[text[at]]), 1))
+        runs, places = np.concatenate(runs[1:] or runs), np.concatenate(places)
+        order = np.lexsort((-places[:, 1], places[:, 0], runs))
+        runs, places = runs[order], places[order]
+        fresh = np.ones(len(runs), bool)
+        fresh[1:] = (runs[1:] != runs[:-1]) | (places[1:, 0] != places[:-1, 0])
+        self.places = places[fresh]
+        self.runs, first = np.unique(runs[fresh], return_index=True)
+        self._first = np.append(first, len(self.places))
         self._slots = np.zeros(1 << 22, bool)
         self._slots[self.runs >> np.uint64(42)] = True
         self.distinct = [frozenset(x.tolist()) for x in self.words]
-        self.short = sorted({n for n in sizes.tolist() if n < RUN})
         keys, owner = [], []
         if len(flat):
             found = walk_keys(flat, ends - sizes, ends, self.classes)
@@ -124,13 +157,38 @@ class _Items:
         keys = np.concatenate(keys) if keys else flat
         order = np.argsort(keys, kind="stable")
         self.keys, self.owner = keys[order], (np.concatenate(owner) if owner else order)[order]
-
-    def has_run(self, run: np.ndarray) -> np.ndarray:
-        """Whether an item holds each run of words."""
-        found = self._slots[run >> np.uint64(42)] & (run != 0)
-        at = np.flatnonzero(found)
-        found[at] = np.isin(run[at], self.runs)
-        return found
+        self._key_slots = np.zeros(1 << 22, bool)
+        self._key_slots[self.keys >> np.uint64(42)] = True
+
+    def sharing(self, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows, by their starts, and the items that share a key with them."""
+        at = np.nonzero(self._key_slots[keys >> np.uint64(42)])
+        keys = keys[at]
+        start, at = _each(np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right"), starts[at[1]])
+        return start, self.owner[at]
+
+    def starts(self, words: np.ndarray, first: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The words of texts at which an item may begin."""
+        change = np.zeros(len(words) + 1, np.int64)
+        for length in self.lengths:
+            run = _runs(words, text, length)
+            at = np.flatnonzero(self._slots[run >> np.uint64(42)] & (run != 0))
+            which = np.minimum(np.searchsorted(self.runs, run[at]), len(self.runs) - 1)
+            same = self.runs[which] == run[at]
+            at, which = at[same], which[same]
+            at, place = _each(self._first[which], self._first[which + 1], at)
+            begin, edits = at - self.places[place, 0], self.places[place, 1]
+            low = np.maximum(begin - edits, first[text[at]])
+            high = np.minimum(begin + edits + 1, first[text[at] + 1])
+            some = low < high
+            change += np.bincount(low[some], minlength=len(change)) - np.bincount(high[some], minlength=len(change))
+        return np.flatnonzero(np.cumsum(change[:-1]))
+
+
+def _each(begins: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of every range, behind the value of its range."""
+    size = ends - begins
+    return np.repeat(values, size), np.arange(size.sum()) + np.repeat(begins - (np.cumsum(size) - size), size)
 
 
 def _runs(words: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
@@ -147,34 +205,26 @@ def _runs(words: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
 def _find(items: _Items, words: np.ndarray, first: np.ndarray):
     """(text, item, edits, first word, end word) of items found in texts."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    hit = np.zeros(len(words), bool)
-    for length in (*items.short, RUN):
-        run = _runs(words, text, length)
-        hit[:len(run)] |= items.has_run(run)
-    fresh = np.flatnonzero(hit & ~np.concatenate(([False], hit[:-1] & (text[1:] == text[:-1]))))
-    if not len(fresh):
-        return
-    starts = np.unique((fresh[:, None] - np.arange(EARLIER + 1)).ravel())
-    starts = starts[starts >= 0]
-    keys = walk_keys(words, starts, first[text[starts] + 1], items.classes)
-    left, right = np.searchsorted(items.keys, keys, "left"), np.searchsorted(items.keys, keys, "right")
-    pairs = set()
-    for c, s, k in np.argwhere(right > left).tolist():
-        pairs.update((int(starts[s]), int(i)) for i in items.owner[left[c, s, k]:right[c, s, k]])
+    starts, count = items.starts(words, first, text), np.int64(len(items.ids))
+    pairs = [np.empty(0, np.int64)]
+    for i in range(0, len(starts), _WINDOWS):
+        some = starts[i:i + _WINDOWS]
+        start, item = items.sharing(walk_keys(words, some, first[text[some] + 1], items.classes), some)
+        pairs.append(np.unique(start * count + item))
     done: dict[tuple[int, int], int] = {}
-    for start, i in sorted(pairs):
+    for start, i in zip(*(x.tolist() for x in np.divmod(np.concatenate(pairs), max(count, 1)))):
         own = int(text[start])
-        if start < done.get((own, i), 0):
+        before = done.get((own, i), int(first[own]))
+        if start < before:
             continue
-        item = items.words[i]
-        slack = int(EDITS * len(item)) + EARLIER
-        low, high = max(start - slack, int(first[own])), min(start + len(item) + slack, int(first[own + 1]))
+        item, most = items.words[i], int(items.edits[i])
+        low, high = max(start - 2 * most, before), min(start + len(item) + 2 * most, int(first[own + 1]))
         nearby = words[low:high]
         # Each edit takes away one of the item's words at most.
-        if len(items.distinct[i].difference(nearby.tolist())) > EDITS * len(item):
+        if len(items.distinct[i].difference(nearby.tolist())) > most:
             continue
         edits, begin, end = best_match(item, nearby)
-        if edits <= EDITS * len(item):
+        if edits <= most:
             done[own, i] = low + end
             yield own, i, edits, low + begin, low + end
 

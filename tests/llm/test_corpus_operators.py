@@ -230,6 +230,23 @@ def test_edited_benchmark_passages_are_found(spark, odd):
     assert find_benchmark_passages(odd, benchmark.filter("false")).count() == 0
 
 
+def test_benchmark_passages_anywhere_in_a_shared_stretch(spark):
+    rng = random.Random(8)
+    items, docs = {}, []
+    for i in range(20):
+        stretch = words(rng, 90, 5000)
+        items |= {10 * i + k: stretch[at:at + 40] for k, at in enumerate((0, 10, 30, 50))}  # items overlap
+        docs.append((i, " ".join(words(rng, 50, 5000) + stretch + words(rng, 50, 5000))))
+    for i in range(20, 40):  # all edits at the start
+        items[10 * i] = words(rng, 60, 5000)
+        docs.append((i, " ".join(words(rng, 50, 5000) + words(rng, 12, 5000) + items[10 * i][12:] + words(rng, 50, 5000))))
+    items[400] = ["five", "words", "are", "an", "item"]  # an edit leaves two words in a row at most
+    docs.append((40, "these five words were an item once"))
+    found = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(x)) for i, x in items.items()], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i // 10, i) for i in sorted(items)]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a> Site</header>
 <nav><ul><li><a href=a>One</a></li></ul></nav><div id="cookie-notice">We use cookies</div><article><h1>Head &amp; more</h1>
 <p>First <b>bold</b>er part<br>goes on.</p><p>x</p><script>var a="</p>";</script></article>
