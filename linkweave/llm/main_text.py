@@ -40,13 +40,19 @@ LABELLED = """
  20 0.1   2 0.0   1 0.0 0 0 1 | 12 0.1   3 0.0  20 0.0 0 0 1 | 22 0.2   8 0.0  15 0.1 0 0 1 |   2 0.0  30 0.0  20 0.0 0 0 1
 """
 
-#: Elements that hold no running text, and those that end a block.
-_SKIPPED = "script|style|noscript|template|title|textarea|select|svg|iframe|object|button|math"
+#: Elements that hold no running text.  Only scripts and styles without an end
+#: tag run to the page's end; of others without one, just the tag is left out.
+_SKIPPED = "noscript|template|title|textarea|select|svg|iframe|object|button"
+_ATTRIBUTES = r"""(?:\s++[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++(?=\s)))?+)*+"""
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    rf"""<!--.*?(?:-->|\Z)|<(?:script|style|{_SKIPPED}){_ATTRIBUTES}\s*+/>"""
+    r"""|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<({_SKIPPED})(?=[\s/>])(?:[^'">]|"[^"]*"|'[^']*')*+>[^<]*+(?:<(?!/?\2[\s/>])[^<]*+)*+</\2\s*>"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[/!?a-z][^>]*(?:>|\Z)""", re.I | re.S)
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+           "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup",
+           "mtext", "munder", "munderover", "semantics"}
 _CONTAINERS = {"article", "aside", "blockquote", "dialog", "div", "fieldset", "figure", "footer", "form", "header", "main", "menu",
                "nav", "ol", "section", "span", "table", "ul"}
 _OTHER_ELEMENTS = {"aside", "dialog", "fieldset", "footer", "form", "menu", "nav"}
@@ -55,8 +61,41 @@ _OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal", "nav",
                 "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "search",
                 "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|aria-hidden\s*=\s*.?true|display\s*:\s*none", re.I)
+#: Words that make a longer name speak of the layout, as in "no-sidebar".
+_LAYOUT = {"has", "no", "with", "without"}
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+# How surely an element is something beside the article.  An article in it ends
+# the first mark, as a wrapper is often named for one of its parts; the page's
+# main element also ends the second.
+_PERHAPS, _BESIDE, _HIDDEN = 1, 2, 3
+
+
+def _mark(name: str, attributes: str, in_article: bool) -> int:
+    mark = _BESIDE if name in _OTHER_ELEMENTS or name == "header" and not in_article else 0
+    if name == "form":  # some sites put whole pages into one
+        mark = _PERHAPS
+    for key, value in _ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), value.strip("\"'").lower()
+        if key == "hidden" or key == "style" and _NOT_SHOWN.search(value):
+            return _HIDDEN
+        if key in ("class", "id", "role") and name not in ("article", "main"):
+            for word in value.split():
+                parts = set(re.split(r"[^a-z]+", word))
+                if word in _OTHER_NAMES:
+                    mark = max(mark, _BESIDE)
+                elif parts & _OTHER_NAMES and not parts & _LAYOUT:
+                    mark = max(mark, _PERHAPS)
+    return mark
+
+
+def _in_other(open_: list[tuple[str, bool, int]]) -> bool:
+    ended = 0
+    for name, _, mark in reversed(open_):
+        if mark > ended:
+            return True
+        ended = max(ended, {"article": _PERHAPS, "main": _BESIDE}.get(name, 0))
+    return False
 
 
 @dataclass
@@ -70,7 +109,7 @@ class Block:
 
 def text_blocks(html: str) -> Iterator[Block]:
     """Blocks with a word, in page order, character references decoded."""
-    open_: list[tuple[str, bool, bool]] = []
+    open_: list[tuple[str, bool, int]] = []
     parts: list[str] = []
     linked, link, last = 0, False, 0
 
@@ -80,7 +119,7 @@ def text_blocks(html: str) -> Iterator[Block]:
         parts.clear()
         if words:
             yield Block(" ".join(words), len(words), min(linked / len(words), 1.0),
-                        any(x[1] for x in open_), any(x[2] for x in open_))
+                        any(x[1] for x in open_), _in_other(open_))
         linked = 0
 
     def add(text: str) -> None:
@@ -92,7 +131,7 @@ def text_blocks(html: str) -> Iterator[Block]:
     for token in _TOKEN.finditer(html):
         add(html[last:token.start()])
         last = token.end()
-        closing, name, attributes = (token[2], token[3], token[4]) if token[3] else (token[5], token[6], token[7])
+        closing, name, attributes = (token[3], token[4], token[5]) if token[4] else (token[6], token[7], token[8])
         if not name:
             continue
         name = name.lower()
@@ -103,10 +142,7 @@ def text_blocks(html: str) -> Iterator[Block]:
             link = link and name not in _CONTAINERS
         if name in _CONTAINERS:
             if not closing:
-                inside = any(x[1] for x in open_)
-                names = {w for x in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", x.lower())} if attributes else set()
-                other = (name in _OTHER_ELEMENTS or name == "header" and not inside
-                         or bool(names & _OTHER_NAMES) and name not in ("article", "main") or bool(_HIDDEN.search(attributes)))
+                other = _mark(name, attributes, any(x[1] for x in open_))
                 if name != "span" or other:
                     if name == "span":
                         yield from finish()

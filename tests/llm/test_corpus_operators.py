@@ -282,6 +282,30 @@ def test_main_text(spark):
         (1, want, len(want)), (2, "", 0), (3, "", 0), (3, "", 0), (4, "", 0)]
 
 
+@pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', "class=has-sidebar", 'id="no-sidebar"', 'class="overflow-hidden"',
+                                     'style="overflow:hidden"', 'data-class="menu"'])
+def test_wrappers_named_for_their_layout_keep_the_article(wrapper):
+    page = f"<div {wrapper}><article><p>The whole story</p></article><div class=sidebar>Other</div></div>"
+    assert main_text(page, default_tree()) == "The whole story"
+
+
+def test_elements_beside_the_article_stay_out():
+    page = """<form><article {}>Text<div style="display: none">a</div><div hidden>b</div></article></form>
+        <div id="comments" class="comments-area"><article class="comment-body">I liked it</article></div><aside><article>More</article></aside>"""
+    assert main_text(page.format('class="overflow-hidden"'), default_tree()) == "Text"
+    assert main_text(page.format("hidden"), default_tree()) == ""
+
+
+@pytest.mark.parametrize("tag", ['<svg class="i" />', "<svg/>", "<object data='x'/>", "<button>", "<select name=a>", "<title-bar>",
+                                 "<button-group>", "<object-list a=b>", '<script src="x"/>', "<script src=/x/>var a</script>"])
+def test_skipped_elements_end(tag):
+    assert main_text(f"<article>One {tag}<p>two</p><button>no</button> three</article>", default_tree()) == "One two three"
+
+
+def test_formulas_are_text():
+    assert main_text("<article>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</article>", default_tree()) == "As x=2 holds"
+
+
 def test_empty_tables(odd, definition):
     none = odd.filter("doc_id = -1")
     for result in (pack_pieces(token_pieces(none, definition)), near_duplicate_components(none), remove_repeated_passages(none),
