@@ -34,11 +34,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return counted.filter(~base_failed(f"{name}.") & keeps(rules, f"{name}.")).select(*docs.columns)
 
 
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key that only rows with the same doc_id and text share, and its name."""
+    name = "_row_key"
+    while name in docs.columns:
+        name = f"_{name}"
+    return docs.withColumn(name, F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")), name
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, keep the
-    one with the smallest id.  Documents without an id stay."""
-    copies = near_duplicate_components(docs, words=5, percent=80).filter("NOT kept AND doc_id IS NOT NULL")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    one with the smallest id, or one without an id if none has one.  Of rows
+    with the same id and text one stays."""
+    work = Workspace(spark, "near-copies")
+    keyed, key = _with_row_key(docs)
+    components = near_duplicate_components(keyed.select(F.col(key).alias("doc_id"), "text"), words=5, percent=80)
+    components = components.groupBy(F.col("doc_id").alias(key)).agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
+    rows = work.save(components.join(keyed.select(key, "doc_id").distinct(), key), "rows")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key))
+    first = rows.groupBy("component").agg(best.alias("best")).select(f"best.{key}", F.lit(True).alias("first"))
+    # Most rows stay as they are; only copies and repeated rows are looked up.
+    others = work.save(rows.join(first, key, "left").filter("first IS NULL OR n > 1").select(key, "first"), "others")
+    once = keyed.join(others.select(key), key, "left_anti")
+    repeated = keyed.join(others.filter("first").select(key), key, "left_semi").dropDuplicates([key])
+    return once.select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +77,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, verbatim or slightly edited."""
-    leaks = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    leaks = Workspace(spark, "leaks").save(leaks.select("doc_id").distinct(), "documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed, key = _with_row_key(docs)
+    leaks = find_benchmark_passages(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = Workspace(spark, "leaks").save(leaks.select(F.col("doc_id").alias(key)).distinct(), "documents")
+    return keyed.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

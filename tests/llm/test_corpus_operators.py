@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkweave.llm.decontamination import find_benchmark_passages
 from linkweave.llm.language_id import identify_languages, train_language_model
 from linkweave.llm.main_text import default_tree, extract_main_text, main_text
@@ -306,6 +307,17 @@ def test_formulas_are_text():
     assert main_text("<article>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</article>", default_tree()) == "As x=2 holds"
 
 
+def test_stages_keep_one_of_repeated_rows(spark, scratch):
+    rng = random.Random(10)
+    a, b, c, d, item = (" ".join(words(rng, 150, 5000)) for _ in range(5))
+    rows = [(1, a), (1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, d), (None, item), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeats, corpus_pipeline.drop_leaks):
+        docs = stage(spark, docs, scratch).cache()
+    assert Counter(map(tuple, docs.collect())) == Counter([(1, a), (None, b), (3, c), (3, d), (None, None)])
+
+
 def test_empty_tables(odd, definition):
     none = odd.filter("doc_id = -1")
     for result in (pack_pieces(token_pieces(none, definition)), near_duplicate_components(none), remove_repeated_passages(none),
