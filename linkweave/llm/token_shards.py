@@ -33,69 +33,58 @@ from pyspark.sql import types as T
 from linkweave.llm.tokens import token_slices
 from linkweave.session import ship_package
 
-#: Pairs replaced together in one pass, passes over a shard, and the fewest
-#: occurrences in the counted part that pay for a rule.
-PAIRS_A_PASS, PASSES, LEAST_USES = 4096, 5, 4
-#: Frequencies are counted in one block of symbols out of so many.
-COUNTED, _BLOCK = 8, 4096
+#: Pairs replaced together in one pass, and the fewest uses that pay for a rule.
+PAIRS_A_PASS, LEAST_USES = 4096, 4
 _SLOT_BITS = 18
 
 
-def _frequent_pairs(symbols: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent pairs and their slots, one pair for a slot.
-
-    Which pairs get a rule only changes how small the result is, so they are
-    counted in evenly spread blocks of the shard.
-    """
-    blocks = range(0, len(slot), _BLOCK * COUNTED)
-    at = np.concatenate([np.arange(i, min(i + _BLOCK, len(slot))) for i in blocks])
-    uses = np.bincount(slot[at], minlength=1 << _SLOT_BITS)
-    floor = max(LEAST_USES, int(np.partition(uses, -PAIRS_A_PASS)[-PAIRS_A_PASS]))
-    at = at[uses[slot[at]] >= floor]
-    pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-    found, first, n = np.unique(pairs, return_index=True, return_counts=True)
-    order = np.argsort(-n, kind="stable")
-    order = order[n[order] >= LEAST_USES]
-    slots, once = np.unique(slot[at[first[order]]], return_index=True)
-    return found[order[once]], slots
+def _frequent_pairs(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that pay for a rule, most frequent first, and where they are:
+    places and the number of the pair at each."""
+    inside = np.ones(len(symbols) - 1, bool)
+    inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
+    # In a run of one symbol, every second pair counts.
+    same = np.flatnonzero((symbols[1:] == symbols[:-1]) & inside)
+    if len(same):
+        first = np.concatenate(([True], np.diff(same) != 1))
+        inside[same[(same - same[first][np.cumsum(first) - 1]) % 2 == 1]] = False
+    slot = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)
+    # A pair is as rare as its slot at least, so rare slots need no exact count.
+    at = np.flatnonzero(inside & (np.bincount(slot[inside], minlength=1 << _SLOT_BITS) >= LEAST_USES)[slot])
+    found, which, uses = np.unique(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_inverse=True, return_counts=True)
+    order = np.argsort(-uses, kind="stable")[:PAIRS_A_PASS]
+    order = order[uses[order] >= LEAST_USES]
+    number = np.full(len(found), -1)
+    number[order] = np.arange(len(order))
+    which = number[which]
+    return found[order], at[which >= 0], which[which >= 0]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace frequent pairs of symbols by new ones, pass after pass.
+    """Replace frequent pairs of symbols by new ones until none pays for a rule.
 
     ``ends`` are the places after each document's last id.  Returns the
     symbols, the places after each document's last symbol, and the rules as
-    rows of two symbols.  In a run of pairs that touch, every second one is
-    replaced from the run's start on, so replaced pairs never overlap.
+    rows of two symbols.  Where pairs overlap, the more frequent one is replaced.
     """
     symbols, rules, top = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)], first_rule
-    for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
-        slot = symbols[:-1] * np.uint32(0x9E3779B1)
-        slot += symbols[1:] * np.uint32(0x85EBCA77)
-        slot >>= np.uint32(32 - _SLOT_BITS)
-        found, slots = _frequent_pairs(symbols, slot)
+    while len(symbols) > 1:
+        found, at, number = _frequent_pairs(symbols, ends)
         if not len(found):
             break
-        left, right = (found >> np.uint64(32)).astype(np.uint32), found.astype(np.uint32)
-        rule = np.full(1 << _SLOT_BITS, -1, np.int16)
-        rule[slots] = np.arange(len(found))
-        number = rule[slot]
-        if len(ends):
-            number[ends[(ends > 0) & (ends < len(symbols))] - 1] = -1
-        at = np.flatnonzero(number >= 0)
-        number = number[at]
-        same = (symbols[at] == left[number]) & (symbols[at + 1] == right[number])
-        at, number = at[same], number[same]
-        run = np.concatenate(([True], np.diff(at) != 1))[:len(at)]
-        since = np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]
-        at, number = at[since % 2 == 0], number[since % 2 == 0]
+        rank = np.full(len(symbols) + 1, len(found))
+        rank[at + 1] = number
+        chosen = (number < rank[at]) & (number < np.append(rank, len(found))[at + 2])
+        at, number = at[chosen], number[chosen]
+        # Overlaps may leave too few uses; the most frequent pair keeps all of its own.
+        pays = np.bincount(number, minlength=len(found)) >= LEAST_USES
+        at, number = at[pays[number]], (np.cumsum(pays) - 1)[number[pays[number]]]
+        found = found[pays]
         symbols[at] = number.astype(np.uint32) + np.uint32(top)
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, ends = symbols[keep], ends - np.searchsorted(at, ends)
-        rules.append(np.stack((left, right), 1))
+        rules.append(np.stack((found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)), 1).astype(np.uint32))
         top += len(found)
     return symbols, ends, np.concatenate(rules)
 

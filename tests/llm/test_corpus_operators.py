@@ -22,7 +22,7 @@ from linkweave.llm.packing import pack_pieces, plan_sequences, token_pieces
 from linkweave.llm.quality_rules import COUNTS, keeps, learn_rules, text_statistics
 from linkweave.llm.repeated_passages import remove_repeated_passages
 from linkweave.llm.token_counts import MARK, count_tokens, unigram_pieces
-from linkweave.llm.token_shards import read_token_shards, write_token_shards
+from linkweave.llm.token_shards import compress, decompress, read_token_shards, rule_lengths, write_token_shards
 from linkweave.llm.tokens import vocabulary_definition
 from linkweave.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -102,6 +102,23 @@ def test_shards_round_trip(spark, odd, definition, encode, scratch):
     assert ids == sorted(ids)
 
 
+def test_grammar_leaves_no_pair_that_pays():
+    rng = np.random.default_rng(11)
+    phrase = rng.integers(0, 900, 64)
+    parts = [rng.integers(0, 900, 6000), *[phrase] * 40, np.zeros(99, int), rng.integers(0, 30, 3000)]
+    ids, ends = np.concatenate(parts).astype(np.uint32), np.cumsum([len(x) for x in parts])
+    symbols, symbol_ends, rules = compress(ids, ends, 1000)
+    assert (decompress(symbols, rules, rule_lengths(rules, 1000), 1000) == ids).all()
+    uses = Counter()
+    for begin, end in zip([0, *symbol_ends], symbol_ends):
+        own, last = symbols[begin:end].tolist(), None
+        for i, pair in enumerate(zip(own, own[1:])):
+            if last != (i - 1, pair):  # pairs in a run of one symbol overlap
+                uses[pair] += 1
+                last = i, pair
+    assert max(uses.values()) < 4
+
+
 def brute_components(rows, size, percent):
     sets, parent = {}, {}
     for i, text in rows:
