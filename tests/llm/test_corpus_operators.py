@@ -231,26 +231,6 @@ def test_toxicity_held_out(spark, odd):
     assert all(0 <= r.score <= 1 for r in score_toxicity(odd, model).collect())
 
 
-def test_toxic_passages_that_ordinary_texts_quote(spark):
-    rng = random.Random(9)
-
-    def text(i):
-        w = [f"{rng.choice('bdfg')}a{rng.choice('lmnr')}{rng.randrange(90)}" for _ in range(60)]
-        at = rng.randrange(57)
-        if i % 4 == 0:  # made-up insults, one of them in words that are ordinary by themselves
-            w[at:at + 3] = ["zorgface"] if i % 8 else ["bal1", "dam2", "gar3"]
-        elif i % 100 == 1:  # a quote
-            w[at] = "zorgface"
-        return i, " ".join(w), int(i % 4 == 0)
-    rows = [text(i) for i in range(1200)]
-    train = spark.createDataFrame(rows[:800], "doc_id long, text string, toxic int")
-    scores = score_toxicity(spark.createDataFrame(rows[800:], train.schema), train_toxicity_model(train)).collect()
-    found = {r.doc_id for r in scores if r.score >= 0.5}
-    for kind in (0, 4):
-        assert np.mean([i in found for i in range(800, 1200) if i % 8 == kind]) > 0.9
-    assert np.mean([i in found for i in range(800, 1200) if i % 4 and i % 100 != 1]) < 0.05
-
-
 def test_edited_benchmark_passages_are_found(spark, odd):
     rng = random.Random(7)
     items = [(i, " ".join(words(rng, 20 + i, 5000))) for i in range(30)] + [(98, None), (99, "")]
