@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkweave.llm.conversation_trie import conversation_trie
 from linkweave.llm.decontamination import find_benchmark_passages
 from linkweave.llm.language_id import identify_languages, train_language_model
 from linkweave.llm.main_text import extract_main_text
@@ -14,8 +15,10 @@ from linkweave.llm.quality_rules import base_failed, keeps, rules_from_labels, t
 from linkweave.llm.repeated_passages import remove_repeated_passages
 from linkweave.llm.token_counts import count_tokens, unigram_pieces
 from linkweave.llm.token_shards import read_token_shards, write_token_shards
+from linkweave.llm.tokenizer_alignment import align_tokenizers, tokenizer_definitions
 from linkweave.llm.tokens import vocabulary_definition
 from linkweave.llm.toxicity import score_toxicity, train_toxicity_model
+from linkweave.llm.warc import read_pages, write_pages
 from linkweave.session import Workspace, scratch_path
 from linkweave.sources.tables import read_table
 
@@ -88,3 +91,26 @@ def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every stored page."""
     return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all stored pages to WARC archives and describe the records read back."""
+    path = scratch_path(spark, "archives")
+    write_pages(read_table(spark, folder, "pages"), path)
+    return read_pages(spark, path).select(F.col("page_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest",
+                                          "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def share_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix tree of conversations, each rebuilt on the beginning of the
+    first of its five neighbours."""
+    turns = read_table(spark, folder, "conversations")
+    ids = turns.select("conv_id").filter("conv_id IS NOT NULL").distinct()
+    plan = ids.select("conv_id", (F.col("conv_id") - F.col("conv_id") % 5).alias("base_id"),
+                      (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9).alias("head"))
+    return conversation_trie(turns, plan)
+
+
+def align_document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover every document."""
+    return align_tokenizers(read_table(spark, folder, "documents"), tokenizer_definitions(tokenizer_dir))
