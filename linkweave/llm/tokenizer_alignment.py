@@ -5,10 +5,9 @@ and what they do on one side doesn't depend on the other.  So texts are cut
 there, each distinct segment is tokenized and aligned once, and a text's
 result is put together from those of its segments.
 
-Within a segment the tokenizers' own spans are coarse cuts: one gives them in
-characters, the other in bytes.  Where a character is split over several tokens,
-or a token stands for a single byte, the bytes that the tokens decode to refine
-them.
+Within a segment the tokenizers' own spans, which count characters, are coarse
+cuts.  Where a character is split over several tokens, or a token stands for a
+single byte, the bytes that the tokens decode to refine them.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ from linkweave.session import Workspace, ship_package
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text aligned together, and segments whose alignment a Python worker keeps.
-SLICE_BYTES, _KNOWN_SEGMENTS = 2 << 20, 300_000
+SLICE_BYTES, _KNOWN_SEGMENTS = 2 << 20, 800_000
+_ALIGN_AT_ONCE = 20_000
 #: Up to so many pairs of ids (about 100 MB) their counts are broadcast; beyond that they are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
@@ -50,32 +50,32 @@ def tokenizer_definitions(folder: str | None = None) -> tuple[str, bytes]:
         return a.read(), b.read()
 
 
-def byte_ends(spans: list[tuple[int, int]], sizes: list[int]) -> list[int]:
-    """Where each token ends, in bytes.
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of runs that begin at ``starts``, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
-    A span's end holds if the token has a surface and the next one begins
-    behind it; a token inside a character ends by the size of its decoded bytes.
+
+class _Strings:
+    """Byte strings by number, in one array."""
+
+    def __init__(self, items: list[bytes]):
+        self.sizes = np.fromiter(map(len, items), np.int64, len(items))
+        self._starts, self._data = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(items), np.uint8)
+
+    def join(self, numbers: np.ndarray) -> np.ndarray:
+        return self._data[_places(self._starts[numbers], self.sizes[numbers])]
+
+
+def token_ends(begins: np.ndarray, ends: np.ndarray, last: np.ndarray, decoded: np.ndarray) -> np.ndarray:
+    """Where tokens end, in bytes.
+
+    A span's own end holds if the token has a surface and the next one begins
+    behind it.  A token inside a character ends where the bytes end that it and
+    those before it decode to.
     """
-    ends, at = [], 0
-    for i, ((begin, end), size) in enumerate(zip(spans, sizes)):
-        clean = end > begin and (i + 1 == len(spans) or spans[i + 1][0] >= end)
-        at = end if clean else at + size
-        ends.append(at)
-    return ends
-
-
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[list[str], list[tuple[int, int]]]:
-    """Groups between common ends, as ``a1,a2|b1``, and all overlapping pairs."""
-    i = j = first_a = first_b = 0
-    groups, links = [], []
-    while i < len(a):
-        links.append((a[i], b[j]))
-        end_a, end_b = a_ends[i], b_ends[j]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return groups, links
+    clean = (ends > begins) & (last | (np.append(begins[1:], 0) >= ends))
+    return np.where(clean, ends, decoded)
 
 
 class Aligner:
@@ -94,50 +94,80 @@ class Aligner:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [x for x in range(256) if x not in shown]
         byte_of = {chr(x): x for x in shown} | {chr(256 + i): x for i, x in enumerate(hidden)}
-        self._a_bytes = {i: bytes(map(byte_of.__getitem__, t)) for t, i in self._a.get_vocab(False).items()}
-        self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
-                         for i, p in enumerate(self._b.id_to_piece(list(range(self._b.vocab_size()))))]
+        a_size, b_size = self._a.get_vocab_size(), self._b.vocab_size()
+        self._a_bytes = _Strings([bytes(byte_of.get(c, 63) for c in self._a.id_to_token(i) or "") for i in range(a_size)])
+        self._b_bytes = _Strings([bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("\u2581", " ").encode()
+                                  for i, p in enumerate(self._b.id_to_piece(list(range(b_size))))])
+        self._numbers = _Strings([b"%d," % i for i in range(max(a_size, b_size))])
         self._clear()
 
     def _clear(self) -> None:
         self._codes: dict[bytes, int] = {}
-        self.groups: list[str] = []
+        self.groups: list[bytes] = []  # of each segment, each group ended by a semicolon
         self.counts = np.empty((0, 5), np.int64)  # tokens of both, groups, links, 1 if bytes were lost
         self.links = np.empty(0, np.int64)
 
-    def _spans_a(self, text: str, found) -> list[tuple[int, int]]:
-        if text.isascii():
-            return found.offsets
-        byte_at = [0, *np.cumsum([len(c.encode()) for c in text]).tolist()]
-        return [(byte_at[x], byte_at[y]) for x, y in found.offsets]
-
     def codes(self, segments: list[bytes]) -> np.ndarray:
         """Numbers of ``segments``, each of which begins with a space."""
         if len(self._codes) > _KNOWN_SEGMENTS:
             self._clear()
         new = [s for s in segments if s not in self._codes]
         self._codes.update(zip(new, range(len(self._codes), len(self._codes) + len(new))))
-        texts, counts, links = [s.decode() for s in new], [self.counts], []
-        for at in range(0, len(new), 10_000):
-            some = texts[at:at + 10_000]
-            for text, data, x, y in zip(some, new[at:], self._a.encode_batch(some, add_special_tokens=False),
-                                        self._b.encode([t[1:] for t in some], return_type="proto", num_threads=1)):
-                a, b = x.ids, [p.id for p in y.pieces]
-                bytes_a, bytes_b = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-                if b"".join(bytes_a) != data or b"".join(bytes_b) != data:
-                    self.groups.append("")
-                    counts.append((0, 0, 0, 0, 1))
-                    continue
-                a_ends = byte_ends(self._spans_a(text, x), list(map(len, bytes_a)))
-                # The piece vocabulary adds the first space itself, so its spans begin after it.
-                b_ends = byte_ends([(p.begin + 1, p.end + 1) for p in y.pieces], list(map(len, bytes_b)))
-                groups, pairs = align(a, a_ends, b, b_ends)
-                self.groups.append(";".join(groups))
-                counts.append((len(a), len(b), len(groups), len(pairs), 0))
-                links.extend(p << 32 | q for p, q in pairs)
-        self.counts, self.links = np.vstack(counts), np.concatenate((self.links, np.array(links, np.int64)))
+        for at in range(0, len(new), _ALIGN_AT_ONCE):
+            self._add(new[at:at + _ALIGN_AT_ONCE])
         return np.fromiter(map(self._codes.__getitem__, segments), np.int64, len(segments))
 
+    def _add(self, segments: list[bytes]) -> None:
+        texts = [s.decode() for s in segments]
+        a = [(x.ids, x.offsets) for x in self._a.encode_batch(texts, add_special_tokens=False)]
+        b = [(x["ids"], x["offsets"]) for x in self._b.encode([t[1:] for t in texts], return_type="offset_mapping", num_threads=1)]
+        data = np.frombuffer(b"".join(segments), np.uint8)
+        bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, segments), np.int64, len(segments)))))
+        # Spans count characters; these are the places of all characters and of each segment's first.
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        first = np.searchsorted(characters, bounds[:-1])
+        ids, ends, segment, good = [], [], [], np.ones(len(segments), bool)
+        # The piece vocabulary adds the first space itself, so its spans begin after it.
+        for found, strings, shift in ((a, self._a_bytes, 0), (b, self._b_bytes, 1)):
+            sizes = np.fromiter((len(x) for x, _ in found), np.int64, len(found))
+            token = np.fromiter((i for x, _ in found for i in x), np.int64, int(sizes.sum()))
+            spans = np.fromiter((i for _, x in found for y in x for i in y), np.int64, 2 * len(token)).reshape(-1, 2)
+            of = np.repeat(np.arange(len(found)), sizes)
+            spans = characters[np.minimum(spans + (first[of] + shift)[:, None], len(characters) - 1)]
+            decoded = np.cumsum(strings.sizes[token])
+            lengths = np.diff(np.concatenate(([0], decoded))[np.concatenate(([0], np.cumsum(sizes)))])
+            decoded += (bounds[:-1] - (np.cumsum(lengths) - lengths))[of]
+            same = lengths == np.diff(bounds)
+            good &= same
+            kept = same[of]
+            inside = np.repeat(same, np.diff(bounds))
+            wrong = strings.join(token[kept]) != data[inside]
+            good[np.repeat(np.arange(len(found)), np.diff(bounds))[inside][wrong]] = False
+            ids.append(token)
+            segment.append(of)
+            ends.append(token_ends(spans[:, 0], spans[:, 1], np.append(np.diff(of) > 0, True), decoded))
+        (a, b), (a_ends, b_ends) = ([x[good[of]] for x, of in zip(y, segment)] for y in (ids, ends))
+
+        # Between two ends next to each other lies the overlap of exactly one pair.
+        cuts, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+        self.links = np.concatenate((self.links, a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]))
+        within = lambda x: np.diff(np.searchsorted(x, bounds, "right"))
+        self.counts = np.vstack((self.counts, np.stack((within(a_ends), within(b_ends), within(common), within(cuts), ~good), 1)))
+
+        # A group's numbers of the one vocabulary stand before those of the other.
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        before = np.searchsorted(b_ends, np.concatenate(([-1], common)), "right")[a_group]
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before] = a
+        order[np.arange(len(b)) + np.searchsorted(a_ends, common, "right")[b_group]] = b
+        text, until = self._numbers.join(order), np.cumsum(self._numbers.sizes[order])
+        for token_end, group, at, sign in ((a_ends, a_group, np.arange(len(a)) + before, b"|"),
+                                           (b_ends, b_group, np.arange(len(b)) + np.searchsorted(a_ends, common, "right")[b_group], b";")):
+            text[until[at[token_end == common[group]]] - 1] = sign[0]
+        tokens = np.cumsum(within(a_ends) + within(b_ends))
+        text, until = text.tobytes(), np.concatenate(([0], until))[np.concatenate(([0], tokens))].tolist()
+        self.groups.extend(text[x:y] for x, y in zip(until, until[1:]))
+
 
 @lru_cache(maxsize=1)
 def _aligner(byte_definition: str, piece_definition: bytes) -> Aligner:
@@ -162,16 +192,14 @@ def aligned_slices(aligner: Aligner, texts: pa.Array) -> Iterator[tuple[np.ndarr
         counts = np.add.reduceat(aligner.counts[codes], rows[:-1])
         counts[(counts[:, 4] > 0) | (np.diff(offsets) == 1)] = 0
         groups, listed = aligner.groups, codes.tolist()
-        digests = [hashlib.sha256(";".join([groups[c] for c in listed[x:y]]).encode()).hexdigest() if n else ""
+        digests = [hashlib.sha256(b"".join([groups[c] for c in listed[x:y]])[:-1]).hexdigest() if n else ""
                    for x, y, n in zip(rows[:-1].tolist(), rows[1:].tolist(), counts[:, 0].tolist())]
 
         # Links of all segments one after another, then counted by text and pair.
         sizes, ends = aligner.counts[codes, 3], np.cumsum(aligner.counts[:, 3])
         kept = np.repeat(counts[:, 0] > 0, np.diff(rows))
         codes, sizes = codes[kept], sizes[kept]
-        until = np.cumsum(sizes)
-        places = np.arange(until[-1] if len(until) else 0) + np.repeat(ends[codes] - until, sizes)
-        pairs, which = np.unique(aligner.links[places], return_inverse=True)
+        pairs, which = np.unique(aligner.links[_places(ends[codes] - sizes, sizes)], return_inverse=True)
         text = np.repeat(np.repeat(np.arange(end - first), np.diff(rows))[kept], sizes)
         linked, uses = np.unique(text * max(len(pairs), 1) + which, return_counts=True)
         lists = np.searchsorted(linked, np.arange(end - first + 1) * max(len(pairs), 1)).astype(np.int32)
