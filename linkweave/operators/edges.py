@@ -5,9 +5,8 @@ when it is ok or http_error and carries a body.  Its links are the body
 decoded, its anchors extracted, empty hrefs dropped, resolved in standard mode
 against the final URL, and '' links dropped.
 
-Which attempts are current follows from narrow columns.  A filter of fixed size
-keeps older versions of a page from being parsed without moving any body, and a
-semi-join of the small anchor rows on fetch_id makes it exact.
+Which attempts are current follows from narrow columns, and a semi-join of the
+small anchor rows on fetch_id keeps the links of those, so no body is moved.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from linkweave.functions import urls as U
 from linkweave.operators.anchors import drop_empty_links, extract_anchors
 from linkweave.operators.decode import decode_pages
 from linkweave.operators.fetchlog import USABLE_STATUSES, current_pages, latest_fetch_per_url
-from linkweave.operators.keyfilter import may_match
 from linkweave.operators.resolve import resolve_links_prefix, resolve_links_standard
 from linkweave.operators.topk import top_k_per_group
 
@@ -44,9 +42,10 @@ def fetch_anchors(fetches: DataFrame) -> DataFrame:
 def anchors_of_fetches(fetch_log: DataFrame, chosen: DataFrame) -> DataFrame:
     """Anchors of the attempts whose fetch_id is in ``chosen``.
 
-    Bodies are parsed where they are read; only anchors are shuffled.
+    Bodies are parsed where they are read, older versions of a page included;
+    only anchors are shuffled.
     """
-    anchors = fetch_anchors(usable_fetches(fetch_log).filter(may_match(chosen, "fetch_id")))
+    anchors = fetch_anchors(usable_fetches(fetch_log))
     return anchors.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
 
 

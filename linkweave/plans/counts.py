@@ -14,7 +14,7 @@ from linkweave.plans.runs import busiest_run, latest_runs
 from linkweave.session import scratch_path
 from linkweave.sinks import jdbc as J
 from linkweave.sinks.counts import write_counts_parquet as write_parquet
-from linkweave.sinks.counts import write_run
+from linkweave.sinks.runs import RunStore
 from linkweave.sources.tables import read_table
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -45,6 +45,17 @@ def connection_properties(url: str, properties: dict[str, str] | None = None) ->
     return default | (properties or {})
 
 
+def counts_database(spark: SparkSession, folder: str, url: str | None, table: str,
+                     properties: dict[str, str] | None) -> tuple[str, dict[str, str]]:
+    """The database of the SQL table and its connection properties: the one at
+    ``url`` as it is, or else a private one filled with counted_links."""
+    target = url or private_database_url()
+    props = connection_properties(target, properties)
+    if url is None:
+        J.fill_table(_table(spark, folder), target, table, props)
+    return target, props
+
+
 def cast_counts(spark: SparkSession, folder: str, run_id: str | None = None,
                 count_type: str = "int") -> DataFrame:
     """One run's saved rows typed for the SQL table: link string, count int."""
@@ -170,24 +181,29 @@ def read_counts_parquet(spark: SparkSession, folder: str, run_id: str | None = N
 
     The saved rows are first stored under ``root`` (a new folder below the
     checkpoint folder when not given) partitioned by run_id; the read then
-    prunes to the run's folder only.
+    opens the run's folder only.
     """
     saved = _saved(spark, folder)
     run = _run(saved, run_id)
-    path = root or scratch_path(spark, "counts-by-run")
-    write_run(saved.select("link", "count", "run_id"), path)
-    return (spark.read.parquet(path).filter(F.col("run_id") == run)
-            .select("link", F.col("count").cast("long")))
+    runs = RunStore(spark, root or scratch_path(spark, "counts-by-run"))
+    runs.write(saved.select("link", "count", "run_id"))
+    return runs.read([run]).select("link", F.col("count").cast("long"))
 
 
 def write_counts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
                       table: str = "link_counts", quarantine: str | None = None,
-                      properties: dict[str, str] | None = None) -> DataFrame:
+                      properties: dict[str, str] | None = None, load_id: str | None = None) -> DataFrame:
     """Append all saved rows to an empty SQL table ``link VARCHAR(500), count
-    INT``, rejected rows to a quarantine folder; read the table back."""
+    INT``, rejected rows to a quarantine folder; read the table back.
+
+    ``load_id`` names the load: loading again under the same id adds nothing.
+    Without it each call is a load of its own, and in either case a repeated
+    task adds no row twice.
+    """
     target = url or private_database_url()
     props = connection_properties(target, properties)
-    rejected = J.append_counts(_saved(spark, folder).select("link", "count"), target, table, props)
+    rejected = J.append_once(_saved(spark, folder).select("link", "count"), target, table,
+                             load_id or f"saved-{uuid.uuid4().hex}", props)
     rejected.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "rejected"))
     return J.read_counts(spark, target, table, props).select("link", "count")
 
@@ -195,11 +211,12 @@ def write_counts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
 def read_counts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
                      table: str = "counted_links", num_partitions: int = 4,
                      properties: dict[str, str] | None = None) -> DataFrame:
-    """Scan the SQL counts table in parallel.  The table is first filled with
-    the rows of counted_links (nulls and repeats as they are)."""
-    target = url or private_database_url()
-    props = connection_properties(target, properties)
-    J.fill_table(_table(spark, folder), target, table, props)
+    """Scan the SQL counts table in parallel.
+
+    With ``url`` the table there is read and nothing is written.  Without it the
+    rows of counted_links stand for the table, in a private database.
+    """
+    target, props = counts_database(spark, folder, url, table, properties)
     return J.read_counts(spark, target, table, props, num_partitions).select("link", "count")
 
 
@@ -209,16 +226,16 @@ def load_counts_to_sql(spark: SparkSession, folder: str, run_id: str | None = No
                        properties: dict[str, str] | None = None) -> DataFrame:
     """Upload stage: append one run's saved counts to the SQL table.
 
-    The table starts as counted_links.  The run's rows (repeats kept) are
-    appended exactly once under load id ``run-{run}``: loading the same run
-    again adds nothing.  Rejected rows go to a quarantine folder with their
-    reason.  Returns the whole table after the load.
+    The run's rows (repeats kept) are appended exactly once under load id
+    ``run-{run}`` to the table at ``url``, which is created if missing and
+    otherwise only added to; loading the same run again adds nothing.  Without
+    ``url`` the table is a private one that starts as counted_links.  Rejected
+    rows go to a quarantine folder with their reason.  Returns the whole table
+    after the load.
     """
     saved = _saved(spark, folder)
     run = _run(saved, run_id)
-    target = url or private_database_url()
-    props = connection_properties(target, properties)
-    J.fill_table(_table(spark, folder), target, table, props)
+    target, props = counts_database(spark, folder, url, table, properties)
     rows = saved.filter(F.col("run_id") == run).select("link", "count")
     rejected = J.append_once(rows, target, table, f"run-{run}", props)
     rejected.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "rejected"))

@@ -1,4 +1,4 @@
-"""Writers of link counts: Parquet folders and run partitions."""
+"""Writers of link counts as Parquet."""
 
 from __future__ import annotations
 
@@ -11,19 +11,3 @@ def write_counts_parquet(counts: DataFrame, path: str, mode: str = "error") -> N
     if mode not in ("error", "append"):
         raise ValueError(f"mode must be error or append: {mode}")
     counts.write.mode("errorifexists" if mode == "error" else "append").parquet(path)
-
-
-def replace_run(df: DataFrame, root: str, run: str, run_col: str = "run_id") -> None:
-    """Make ``df`` all that ``root`` holds of ``run``, also if ``df`` is empty."""
-    df.drop(run_col).write.mode("overwrite").parquet(f"{root}/{run_col}={run}")
-
-
-def write_run(df: DataFrame, root: str, run_col: str = "run_id") -> None:
-    """Write ``df`` under ``root`` partitioned by run.
-
-    Dynamic partition overwrite replaces exactly the run partitions present
-    in ``df``; every other run's folder is left untouched.  Rows are gathered by
-    run first, a large run in several tasks, so that runs have few files.
-    """
-    (df.hint("rebalance", run_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(run_col).parquet(root))

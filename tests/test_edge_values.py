@@ -8,10 +8,8 @@ from linkweave.functions.html import unescape_entities
 from linkweave.operators.decode import decode_pages
 from linkweave.operators.fetchlog import route_fetches
 from linkweave.operators.graph import connected_components, hop_distances
-from linkweave.operators.keyfilter import may_match
 from linkweave.operators.resolve import resolve_links_standard
 from linkweave.plans import counts
-from linkweave.sinks.counts import replace_run, write_run
 
 
 def test_character_references(spark):
@@ -56,19 +54,6 @@ def test_components_and_hops_of_a_long_chain(spark):
     assert {int(r.url): r.hops for r in reached} == {i: i for i in range(13)}
 
 
-def test_key_filter_loses_no_key(spark):
-    keys, rows = spark.range(0, 3000, 3), spark.range(3000)
-    passed = {r.id for r in rows.filter(may_match(keys, "id")).collect()}
-    assert set(range(0, 3000, 3)) <= passed and len(passed) < 1800
-
-
-def test_replacing_a_run_by_nothing_empties_it(spark, scratch):
-    rows = spark.createDataFrame([("r1", 1), ("r2", 2)], "run_id string, v int")
-    write_run(rows, f"{scratch}/runs")
-    replace_run(rows.filter("false"), f"{scratch}/runs", "r1")
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/runs").select("run_id", "v").collect()] == [("r2", 2)]
-
-
 def test_merge_stopped_before_the_ledger_merges_once(spark, scratch):
     initial = spark.createDataFrame([("a", 5)], "link string, count long")
     saved = spark.createDataFrame([("r1", "a", 2), ("r1", "b", 1)], "run_id string, link string, count long")
