@@ -17,7 +17,7 @@ from linkweave.llm.token_counts import count_tokens, unigram_pieces
 from linkweave.llm.token_shards import read_token_shards, write_token_shards
 from linkweave.llm.tokenizer_alignment import align_tokenizers, tokenizer_definitions
 from linkweave.llm.tokens import vocabulary_definition
-from linkweave.llm.toxicity import score_toxicity, train_toxicity_model
+from linkweave.llm.toxicity import labelled_sample, score_toxicity, train_toxicity_model
 from linkweave.llm.warc import read_pages, write_pages
 from linkweave.session import Workspace, scratch_path
 from linkweave.sources.tables import read_table
@@ -82,8 +82,7 @@ def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document; a fifth of them is held out of training."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    labelled = docs.select("doc_id", "text").filter(_fold(5) != 0).join(
-        labels.filter(_fold(5) != 0).select("doc_id", "toxic").dropDuplicates(["doc_id"]), "doc_id")
+    labelled = Workspace(spark, "toxicity").save(labelled_sample(docs, labels.filter(_fold(5) != 0)), "labelled")
     scores = score_toxicity(docs, train_toxicity_model(labelled))
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
