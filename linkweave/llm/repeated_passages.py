@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkweave.llm.joins import join_texts
 from linkweave.llm.textarrays import RollingHash, text_slices
-from linkweave.operators.keyfilter import may_match
 from linkweave.session import Workspace, ship_package
 
 BLOCK = 8
@@ -107,8 +107,8 @@ def _contexts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
     schema = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("missing", pa.int32()), ("blocks", pa.int32()), ("bytes", pa.binary())])
     spots = wanted.groupBy("row").agg(F.collect_list(F.struct("first", "shift", "windows")).alias("spots"))
-    texts = docs.select(_row().alias("row"), "text").filter(may_match(spots, "row"))
-    return texts.dropDuplicates(["row"]).join(spots, "row").mapInArrow(
+    # Equal rows give equal contexts, which later steps count once.
+    return join_texts(docs.select(_row().alias("row"), "text"), spots, "row", entries=wanted.count()).mapInArrow(
         cut, "row long, start int, missing int, blocks int, bytes binary")
 
 
@@ -149,7 +149,8 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int) -> DataFrame:
         "row", "first", (F.col("first") + F.col("windows") - 1 + length).alias("end"))
     # One of each kind of text around an anchor is enough to compare with.
     mixed = again(classes, "core")
-    contexts = work.save(_contexts(docs, classes.join(mixed, "core").select("one.*"), length), "contexts")
+    wanted = work.save(classes.join(mixed, "core").select("one.*"), "wanted")
+    contexts = work.save(_contexts(docs, wanted, length), "contexts")
     blocks = work.save(_blocks(contexts, length, BLOCK), "blocks").distinct()
     repeated = blocks.join(again(blocks, "whole"), "whole").select("row", "first", (F.col("first") + BLOCK - 1 + length).alias("end"))
     # A block that is repeated as a whole still has to be there for others that share a part of it.
@@ -183,14 +184,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     work = Workspace(spark, "repeated-passages")
     docs = docs.drop("kept", "removed", "_row", "_spans")
     spans = repeated_spans(docs, work, length)
+    entries = spans.count()
     packed = F.shiftleft(F.col("first").cast("bigint"), 32) + F.col("end")
     spans = work.save(spans.groupBy(F.col("row").alias("_row")).agg(F.sort_array(F.collect_set(packed)).alias("_spans")), "by-row")
-    names, removed = docs.columns, "array<struct<start:int,end:int>>"
-    affected = may_match(spans, "_row")
-    keyed = docs.withColumn("_row", _row()).withColumn("_affected", affected)
-    whole = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    untouched = keyed.filter("not _affected").select(
-        *docs.columns, whole.alias("kept"), F.array().cast(removed).alias("removed"))
+    names = docs.columns
 
     def cut(batches):
         for batch in batches:
@@ -213,6 +210,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*own, pa.array(kept, pa.binary()), pa.array(
                 runs, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], names=[*names, "kept", "removed"])
 
-    schema = T.StructType([*docs.schema, *untouched.schema[-2:]])
-    touched = keyed.filter("_affected").drop("_affected").join(spans, "_row", "left").drop("_row").mapInArrow(cut, schema)
-    return untouched.union(touched)
+    run = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+    schema = T.StructType([*docs.schema, T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(run))])
+    return join_texts(docs.withColumn("_row", _row()), spans, "_row", "left", entries).drop("_row").mapInArrow(cut, schema)
