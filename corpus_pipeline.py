@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.llm.decontamination import find_benchmark_passages
+from linkweave.llm.joins import join_texts
 from linkweave.llm.near_duplicates import near_duplicate_components
 from linkweave.llm.packing import pack_pieces, token_pieces
 from linkweave.llm.quality_rules import base_failed, keeps, rules_from_labels, text_statistics, with_counts
@@ -25,7 +26,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents that are too short, mostly repeated, or that the rules
     learned from the labelled documents reject."""
     labels = read_table(spark, sf_dir, "labels")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    labelled = join_texts(docs.select("doc_id", "text"), labels.select("doc_id"), "doc_id", "left_semi")
     rules = rules_from_labels(text_statistics(labelled), labels)
     name = "_counts"
     while name in docs.columns:
@@ -55,8 +56,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = rows.groupBy("component").agg(best.alias("best")).select(f"best.{key}", F.lit(True).alias("first"))
     # Most rows stay as they are; only copies and repeated rows are looked up.
     others = work.save(rows.join(first, key, "left").filter("first IS NULL OR n > 1").select(key, "first"), "others")
-    once = keyed.join(others.select(key), key, "left_anti")
-    repeated = keyed.join(others.filter("first").select(key), key, "left_semi").dropDuplicates([key])
+    once = join_texts(keyed, others.select(key), key, "left_anti")
+    repeated = join_texts(keyed, others.filter("first").select(key), key, "left_semi").dropDuplicates([key])
     return once.select(*docs.columns).union(repeated.select(*docs.columns))
 
 
@@ -80,7 +81,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed, key = _with_row_key(docs)
     leaks = find_benchmark_passages(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
     leaks = Workspace(spark, "leaks").save(leaks.select(F.col("doc_id").alias(key)).distinct(), "documents")
-    return keyed.join(leaks, key, "left_anti").select(*docs.columns)
+    return join_texts(keyed, leaks, key, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
