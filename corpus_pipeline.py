@@ -87,7 +87,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2,048."""
     # Executors still hold what earlier stages needed, so less text is taken at once.
-    pieces = token_pieces(docs, vocabulary_definition(), words_bytes=2 << 20)
+    pieces = token_pieces(docs, vocabulary_definition(), words_bytes=1 << 19)
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length"))
 
 

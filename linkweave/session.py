@@ -83,7 +83,8 @@ class Workspace:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self._root}/{len(self._paths)}-{name}"
         self._paths.append(path)
-        df.write.parquet(path)
+        # Writers hold a row group in memory until it is full.
+        df.write.option("parquet.block.size", 32 << 20).parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, keep: int = 0) -> None:
@@ -106,9 +107,13 @@ class Workspace:
 _SHIPPED: set[str] = set()
 
 
-#: Rows go to Python workers in batches of so many bytes, since whole pages and
-#: texts are long; a session that sets another size than Spark's default keeps it.
-BATCH_BYTES, _DEFAULT_BATCH_BYTES = "4m", "67108864b"
+#: Whole pages and texts are long, so few are held in one batch on the way to
+#: Python workers and when Parquet is read.  Each setting with Spark's default, which
+#: is replaced; a session that sets another value keeps it.
+LONG_ROW_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": ("67108864b", "4m"),
+    "spark.sql.parquet.columnarReaderBatchSize": ("4096", "512"),
+}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -122,9 +127,9 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(batch_bytes) == _DEFAULT_BATCH_BYTES:
-        spark.conf.set(batch_bytes, BATCH_BYTES)
+    for key, (default, value) in LONG_ROW_CONF.items():
+        if spark.conf.get(key) == default:
+            spark.conf.set(key, value)
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
