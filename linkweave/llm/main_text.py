@@ -9,6 +9,7 @@ is trained on the small labelled table below.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,8 +24,9 @@ from linkweave.session import ship_package
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "in_other")
 
-# Labelled blocks: the FEATURES (link density from 0 to 1, flags 0 or 1) and 1
-# for main text, 0 for the rest.  Made up after common page layouts.
+# Labelled blocks: the FEATURES (link density from 0 to 1, flags 0 or 1, in_other
+# also 0.5 for doubtful names) and 1 for main text, 0 for the rest.  Made up after
+# common page layouts.
 LABELLED = """
  40 0.0  12 0.0  60 0.0 1 0 1 |  1 0.0  50 0.0  30 0.0 1 0 1 |  8 0.0   3 0.0  45 0.0 1 0 1 | 120 0.0   8 0.0  90 0.0 1 0 1
   2 0.0   1 0.0   1 0.0 1 0 1 | 15 0.2  80 0.0  70 0.0 1 0 1 | 25 0.5  60 0.0  40 0.0 1 0 1 |  10 0.0  90 0.0   6 0.0 1 0 1
@@ -38,6 +40,8 @@ LABELLED = """
  45 0.0  10 0.0  60 0.0 0 0 1 | 80 0.1   4 0.0  30 0.0 0 0 1 | 25 0.0  40 0.0  55 0.0 0 0 1 |   7 0.0   2 1.0  70 0.0 0 0 1
   5 0.0  60 0.0  80 0.0 0 0 1 | 10 0.1  45 0.0  35 0.0 0 0 1 | 30 0.0  90 0.0   3 1.0 0 0 1 |  20 0.9  15 0.9  30 0.8 0 0 0
  20 0.1   2 0.0   1 0.0 0 0 1 | 12 0.1   3 0.0  20 0.0 0 0 1 | 22 0.2   8 0.0  15 0.1 0 0 1 |   2 0.0  30 0.0  20 0.0 0 0 1
+ 40 0.0  20 0.0  30 0.0 1 .5 1 |  1 0.0  60 0.0  35 0.0 1 .5 1 | 12 0.1   2 0.0  50 0.0 1 .5 1 |   7 0.0   1 0.0  40 0.0 1 .5 1
+  1 1.0   1 1.0   1 1.0 1 .5 0 |  4 1.0  40 0.0   3 1.0 1 .5 0 |  6 0.9   2 0.0  50 0.0 1 .5 0 |   3 1.0  30 0.0  45 0.0 1 .5 0
 """
 
 #: Elements that hold no running text.  Only scripts and styles without an end
@@ -53,7 +57,7 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "de
            "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
            "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup",
            "mtext", "munder", "munderover", "semantics"}
-_CONTAINERS = {"article", "aside", "blockquote", "dialog", "div", "fieldset", "figure", "footer", "form", "header", "main", "menu",
+_CONTAINERS = {"article", "aside", "blockquote", "dialog", "div", "fieldset", "figure", "footer", "form", "header", "li", "main", "menu",
                "nav", "ol", "section", "span", "table", "ul"}
 _OTHER_ELEMENTS = {"aside", "dialog", "fieldset", "footer", "form", "menu", "nav"}
 #: Words in class, id or role that name something beside the article.
@@ -61,41 +65,85 @@ _OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal", "nav",
                 "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "search",
                 "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+_COMMENTS = {"comment", "comments", "disqus", "replies"}
 #: Words that make a longer name speak of the layout, as in "no-sidebar".
 _LAYOUT = {"has", "no", "with", "without"}
+#: Words for parts of a page, which leave a name's meaning to its other words.
+_PARTS = {"area", "bar", "block", "body", "box", "button", "buttons", "card", "container", "content", "form", "icons", "inner",
+          "item", "items", "label", "links", "list", "panel", "posts", "row", "section", "slot", "text", "title", "wrap", "wrapper"}
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 # How surely an element is something beside the article.  An article in it ends
-# the first mark, as a wrapper is often named for one of its parts; the page's
-# main element also ends the second.
-_PERHAPS, _BESIDE, _HIDDEN = 1, 2, 3
+# the first two marks, as a wrapper is often named for one of its parts; the
+# page's main element also ends the third.
+_DOUBTFUL, _PERHAPS, _BESIDE, _HIDDEN = 1, 2, 3, 4
+_ENDS = {"article": _PERHAPS, "main": _BESIDE}
+
+
+@lru_cache(maxsize=4096)
+def _name_mark(word: str) -> int:
+    """What one word of a class, id or role says of its element."""
+    if word in _OTHER_NAMES:
+        return _BESIDE
+    parts = [x for x in re.split(r"[^a-z]+", word) if x]
+    if _LAYOUT.intersection(parts) or not _OTHER_NAMES.intersection(parts):
+        return 0
+    # "post-comments" and "share-buttons" name such a thing, "search-engine-history" may not.
+    if parts[-1] not in _OTHER_NAMES and not _OTHER_NAMES.union(_PARTS).issuperset(parts):
+        return _DOUBTFUL
+    return _BESIDE if parts[0] in _COMMENTS or parts[-1] in _COMMENTS else _PERHAPS
 
 
 def _mark(name: str, attributes: str, in_article: bool) -> int:
     mark = _BESIDE if name in _OTHER_ELEMENTS or name == "header" and not in_article else 0
-    if name == "form":  # some sites put whole pages into one
+    if name == "form" and not in_article:  # some sites put whole pages into one
         mark = _PERHAPS
     for key, value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "style" and _NOT_SHOWN.search(value):
             return _HIDDEN
-        if key in ("class", "id", "role") and name not in ("article", "main"):
+        if key in ("class", "id", "role") and name != "main":
             for word in value.split():
-                parts = set(re.split(r"[^a-z]+", word))
-                if word in _OTHER_NAMES:
-                    mark = max(mark, _BESIDE)
-                elif parts & _OTHER_NAMES and not parts & _LAYOUT:
-                    mark = max(mark, _PERHAPS)
+                # Names of whole articles tell of their subject, unless they begin with the comment.
+                if name != "article" or re.split(r"[^a-z]", word)[0] in _COMMENTS and _name_mark(word) == _BESIDE:
+                    mark = max(mark, _name_mark(word))
     return mark
 
 
-def _in_other(open_: list[tuple[str, bool, int]]) -> bool:
-    ended = 0
-    for name, _, mark in reversed(open_):
-        if mark > ended:
-            return True
-        ended = max(ended, {"article": _PERHAPS, "main": _BESIDE}.get(name, 0))
-    return False
+@dataclass(frozen=True)
+class _Open:
+    """An open element, with what it and those around it say of its text."""
+
+    name: str
+    in_article: bool = False
+    mark: int = 0
+
+    def inner(self, name: str, mark: int) -> _Open:
+        around = self.mark if self.mark > _ENDS.get(name, 0) else 0
+        return _Open(name, self.in_article or name in _ENDS, max(mark, around))
+
+
+class _Stack:
+    """The open elements.  Opening and closing take constant time on average."""
+
+    def __init__(self) -> None:
+        self._open, self._places = [_Open("")], defaultdict(list)
+
+    @property
+    def top(self) -> _Open:
+        return self._open[-1]
+
+    def push(self, name: str, mark: int) -> None:
+        self._places[name].append(len(self._open))
+        self._open.append(self.top.inner(name, mark))
+
+    def last(self, *names: str) -> int:
+        """The place of the innermost element of these names, or 0."""
+        return max(self._places[name][-1] if self._places[name] else 0 for name in names)
+
+    def close(self, place: int) -> None:
+        while len(self._open) > place:
+            self._places[self._open.pop().name].pop()
 
 
 @dataclass
@@ -104,22 +152,24 @@ class Block:
     words: int
     links: float
     in_article: bool
-    in_other: bool
+    in_other: float
 
 
 def text_blocks(html: str) -> Iterator[Block]:
     """Blocks with a word, in page order, character references decoded."""
-    open_: list[tuple[str, bool, int]] = []
+    open_ = _Stack()
     parts: list[str] = []
     linked, link, last = 0, False, 0
+    own = 0  # the mark of a paragraph or another block that holds no blocks
 
     def finish() -> Iterator[Block]:
         nonlocal linked
         words = unescape("".join(parts)).split()
         parts.clear()
         if words:
-            yield Block(" ".join(words), len(words), min(linked / len(words), 1.0),
-                        any(x[1] for x in open_), _in_other(open_))
+            top, mark = open_.top, max(open_.top.mark, own)
+            yield Block(" ".join(words), len(words), min(linked / len(words), 1.0), top.in_article,
+                        0.5 if mark == _DOUBTFUL and top.in_article else float(mark > 0))
         linked = 0
 
     def add(text: str) -> None:
@@ -140,19 +190,24 @@ def text_blocks(html: str) -> Iterator[Block]:
         if name not in _INLINE:
             yield from finish()
             link = link and name not in _CONTAINERS
-        if name in _CONTAINERS:
-            if not closing:
-                other = _mark(name, attributes, any(x[1] for x in open_))
-                if name != "span" or other:
-                    if name == "span":
-                        yield from finish()
-                    open_.append((name, name in ("article", "main"), other))
-            else:
-                at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-                if at is not None:
-                    if name == "span":
-                        yield from finish()
-                    del open_[at:]
+            if name not in ("br", "hr"):
+                own = 0 if closing or name in _CONTAINERS else _mark(name, attributes, open_.top.in_article)
+        if name not in _CONTAINERS:
+            continue
+        if closing:
+            place = open_.last(name)
+            if place:
+                if name == "span":
+                    yield from finish()
+                open_.close(place)
+            continue
+        if name == "li" and open_.last("li") > open_.last("ul", "ol", "menu"):
+            open_.close(open_.last("li"))  # an item ends where the next one begins
+        mark = _mark(name, attributes, open_.top.in_article)
+        if name != "span" or mark:
+            if name == "span":
+                yield from finish()
+            open_.push(name, mark)
     add(html[last:])
     yield from finish()
 

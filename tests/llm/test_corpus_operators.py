@@ -6,6 +6,7 @@ blanks, repeated rows, a text without an id, unusual characters and a long text.
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -320,3 +321,28 @@ def test_empty_tables(odd, definition):
     for result in (pack_pieces(token_pieces(none, definition)), near_duplicate_components(none), remove_repeated_passages(none),
                    text_statistics(none), count_tokens(none, unigram_pieces())):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("inside, want", [
+    ('<p class="notice">Subscribers read more<br>every single day</p>', ""),
+    ('<div class="share-buttons"><a href="x">Share</a> <a href="y">Send</a></div>', ""),
+    ('<ul><li class="ad">Buy this<li>One<li>Two</ul>', " One Two"),
+    ('<section class="search-engine-history"><h2>Beginnings</h2><p>The first engine was built in a laboratory long ago.</p></section>',
+     " Beginnings The first engine was built in a laboratory long ago."),
+])
+def test_names_inside_an_article(inside, want):
+    page = f"<article><p>The story begins with these words.</p>{inside}<p>It goes on after that.</p></article>"
+    assert main_text(page, default_tree()) == f"The story begins with these words.{want} It goes on after that."
+
+
+def test_reader_comments_marked_up_as_articles_stay_out():
+    page = """<article class="post comments-open"><p>The story begins with these words.</p></article>
+        <div class="comment-list"><article class="comment-body"><p>I liked it very much, thank you</p></article></div>"""
+    assert main_text(page, default_tree()) == "The story begins with these words."
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<li>", "</div><section>", "<button>"])
+def test_time_grows_with_the_page_only(tag):
+    started = time.process_time()
+    main_text(f"{tag}word " * 100_000, default_tree())
+    assert time.process_time() - started < 20
