@@ -9,6 +9,7 @@ n_tokens        ids of the shard
 doc_ids         its documents, ascending
 doc_symbols     where each document's symbols start in ``symbols``
 doc_tokens      ids of each document
+low, high       least and greatest doc_id, nulls aside
 first_rule      symbols from this number on stand for two others
 rules           those pairs, unsigned 32-bit, one after another
 lengths         how many ids each rule expands to, unsigned 32-bit
@@ -22,6 +23,7 @@ its own symbols, and any position found from the lengths.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,29 +37,58 @@ from linkweave.session import ship_package
 
 #: Pairs replaced together in one pass, and the fewest uses that pay for a rule.
 PAIRS_A_PASS, LEAST_USES = 4096, 4
-_SLOT_BITS = 18
+_SLOT_BITS = 20
 
 
-def _frequent_pairs(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)
+
+
+def _frequent_pairs(symbols: np.ndarray, ends: np.ndarray, may_pay: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs that pay for a rule, most frequent first, and where they are:
-    places and the number of the pair at each."""
-    inside = np.ones(len(symbols) - 1, bool)
-    inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
+    places and the number of the pair at each.
+
+    ``may_pay`` says where a pair begins that may be frequent enough.  A pair's
+    uses only fall while others are replaced, so rare ones are unmarked for good.
+    """
+    may_pay[ends[ends > 0] - 1] = False
     # In a run of one symbol, every second pair counts.
-    same = np.flatnonzero((symbols[1:] == symbols[:-1]) & inside)
+    same = np.flatnonzero((symbols[1:] == symbols[:-1]) & may_pay[:-1])
+    at = np.flatnonzero(may_pay)
     if len(same):
         first = np.concatenate(([True], np.diff(same) != 1))
-        inside[same[(same - same[first][np.cumsum(first) - 1]) % 2 == 1]] = False
-    slot = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)
+        second = np.zeros(len(symbols), bool)
+        second[same[(same - same[first][np.cumsum(first) - 1]) % 2 == 1]] = True
+        at = at[~second[at]]
     # A pair is as rare as its slot at least, so rare slots need no exact count.
-    at = np.flatnonzero(inside & (np.bincount(slot[inside], minlength=1 << _SLOT_BITS) >= LEAST_USES)[slot])
-    found, which, uses = np.unique(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_inverse=True, return_counts=True)
-    order = np.argsort(-uses, kind="stable")[:PAIRS_A_PASS]
-    order = order[uses[order] >= LEAST_USES]
-    number = np.full(len(found), -1)
-    number[order] = np.arange(len(order))
-    which = number[which]
-    return found[order], at[which >= 0], which[which >= 0]
+    slot = _slots(symbols[at], symbols[at + 1])
+    some = (np.bincount(slot, minlength=1 << _SLOT_BITS) >= LEAST_USES)[slot]
+    may_pay[at[~some]] = False
+    at, slot = at[some], slot[some]
+    pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+    ordered = np.sort(pairs)
+    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+    uses = np.diff(np.append(begins, len(ordered)))
+    pays = uses >= LEAST_USES
+    begins, uses = begins[pays], uses[pays]
+    found = ordered[begins]
+
+    def among(some: np.ndarray) -> np.ndarray:
+        """Which places may hold one of some pairs."""
+        taken = np.zeros(1 << _SLOT_BITS, bool)
+        taken[_slots((some >> np.uint64(32)).astype(np.uint32), some.astype(np.uint32))] = True
+        return taken[slot]
+
+    may_pay[at[~among(found)]] = False
+    found = found[np.argsort(-uses, kind="stable")[:PAIRS_A_PASS]]
+    if not len(found):
+        return found, at[:0], at[:0]
+    some = among(found)
+    at, pairs, order = at[some], pairs[some], np.argsort(found)
+    place = np.minimum(np.searchsorted(found, pairs, sorter=order), len(found) - 1)
+    number = order[place]
+    same = found[number] == pairs
+    return found, at[same], number[same]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,13 +99,15 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     rows of two symbols.  Where pairs overlap, the more frequent one is replaced.
     """
     symbols, rules, top = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)], first_rule
+    may_pay = np.ones(len(symbols), bool)
+    may_pay[-1:] = False
     while len(symbols) > 1:
-        found, at, number = _frequent_pairs(symbols, ends)
+        found, at, number = _frequent_pairs(symbols, ends, may_pay)
         if not len(found):
             break
-        rank = np.full(len(symbols) + 1, len(found))
-        rank[at + 1] = number
-        chosen = (number < rank[at]) & (number < np.append(rank, len(found))[at + 2])
+        overlap = np.diff(at) == 1
+        chosen = np.append(~overlap | (number[:-1] < number[1:]), True)
+        chosen[1:] &= ~overlap | (number[1:] < number[:-1])
         at, number = at[chosen], number[chosen]
         # Overlaps may leave too few uses; the most frequent pair keeps all of its own.
         pays = np.bincount(number, minlength=len(found)) >= LEAST_USES
@@ -83,7 +116,10 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
         symbols[at] = number.astype(np.uint32) + np.uint32(top)
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, ends = symbols[keep], ends - np.searchsorted(at, ends)
+        may_pay[at] = True
+        may_pay[at[at > 0] - 1] = True
+        symbols, may_pay, ends = symbols[keep], may_pay[keep], ends - np.searchsorted(at, ends)
+        may_pay[-1] = False
         rules.append(np.stack((found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)), 1).astype(np.uint32))
         top += len(found)
     return symbols, ends, np.concatenate(rules)
@@ -128,12 +164,36 @@ def decompress(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, firs
     return ids[places]
 
 
+def decompress_span(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int,
+                    start: int = 0, end: int | None = None) -> np.ndarray:
+    """The ids from ``start`` to ``end`` of those that ``symbols`` stand for.
+
+    Only the rules that lead there are expanded.
+    """
+    sizes = np.ones(len(symbols), np.int64)
+    rule = symbols >= first_rule
+    sizes[rule] = lengths[symbols[rule] - first_rule]
+    ends = np.cumsum(sizes)
+    end = int(sizes.sum()) if end is None else min(end, int(sizes.sum()))
+    if start >= end:
+        return np.empty(0, np.uint32)
+    low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end) + 1
+    skipped, ids = start - int(ends[low] - sizes[low]), symbols[low:high]
+    while (rule := ids >= first_rule).any():
+        pairs = rules[ids[rule] - first_rule]
+        places = (np.cumsum(rule + 1) - 2)[rule]
+        ids = np.repeat(ids, rule + 1)
+        ids[places], ids[places + 1] = pairs[:, 0], pairs[:, 1]
+    return ids[skipped:skipped + end - start]
+
+
 def _shard_schema(key: T.DataType) -> T.StructType:
     return T.StructType([
         T.StructField("part", T.IntegerType()), T.StructField("shard", T.IntegerType()),
         T.StructField("first", T.LongType()), T.StructField("n_tokens", T.LongType()),
         T.StructField("doc_ids", T.ArrayType(key)), T.StructField("doc_symbols", T.ArrayType(T.LongType())),
-        T.StructField("doc_tokens", T.ArrayType(T.LongType())), T.StructField("first_rule", T.LongType()),
+        T.StructField("doc_tokens", T.ArrayType(T.LongType())), T.StructField("low", key), T.StructField("high", key),
+        T.StructField("first_rule", T.LongType()),
         T.StructField("rules", T.BinaryType()), T.StructField("lengths", T.BinaryType()),
         T.StructField("symbols", T.BinaryType())])
 
@@ -158,9 +218,10 @@ def write_token_shards(docs: DataFrame, definition: str, path: str, end_id: int
                 ids = np.insert(ids, offsets[1:], end_id)
                 ends = offsets[1:] + np.arange(1, end - first + 1)
                 symbols, symbol_ends, rules = compress(ids, ends, first_rule)
+                docs = batch.column("doc_id").slice(first, end - first).to_pylist()
                 row = {
                     "part": part, "shard": shard, "first": before, "n_tokens": len(ids),
-                    "doc_ids": batch.column("doc_id").slice(first, end - first).to_pylist(),
+                    "doc_ids": docs, "low": next((x for x in docs if x is not None), None), "high": docs[-1],
                     "doc_symbols": np.concatenate(([0], symbol_ends[:-1])), "doc_tokens": np.diff(ends, prepend=0),
                     "first_rule": first_rule, "rules": rules.astype("<u4").tobytes(),
                     "lengths": rule_lengths(rules, first_rule).astype("<u4").tobytes(),
@@ -177,14 +238,69 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+def _part_starts(shards: DataFrame) -> dict[int, int]:
+    """How many ids lie before each part: one figure for each task that wrote shards."""
+    totals = sorted(shards.groupBy("part").agg(F.sum("n_tokens")).collect())
+    return dict(zip([p for p, _ in totals], np.cumsum([0, *(n for _, n in totals)]).tolist()))
+
+
+def _grammar(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Symbols, rules, their lengths and the first rule's number of a shard."""
+    symbols, rules, lengths = (np.frombuffer(row.column(x)[0].as_buffer(), "<u4") for x in ("symbols", "rules", "lengths"))
+    return symbols, rules.reshape(-1, 2), lengths.astype(np.int64), row.column("first_rule")[0].as_py()
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list) -> DataFrame:
+    """doc_id and ids of a few documents, decoded from their own symbols alone.
+
+    Parquet skips the shards whose range of doc_ids holds none of them.
+    Unknown and null ids give no row, repeated documents one each.
+    """
+    ship_package(spark)
+    wanted = {x for x in doc_ids if x is not None}
+    shards = spark.read.parquet(path)
+    within = reduce(lambda a, b: a | b, ((F.col("low") <= x) & (F.col("high") >= x) for x in sorted(wanted)), F.lit(False))
+    key = shards.schema["low"].dataType
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            symbols, *grammar = _grammar(row)
+            bounds = [*row.column("doc_symbols")[0].as_py(), len(symbols)]
+            found = [(x, decompress_span(symbols[bounds[i]:bounds[i + 1]], *grammar).astype("<u4").tobytes())
+                     for i, x in enumerate(row.column("doc_ids")[0].as_py()) if x in wanted]
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], row.schema.field("low").type),
+                                              pa.array([x for _, x in found], pa.binary())], names=["doc_id", "ids"])
+
+    return shards.filter(within).mapInArrow(unpack, T.StructType([T.StructField("doc_id", key), T.StructField("ids", T.BinaryType())]))
+
+
+def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """The corpus's ids from ``start`` to ``end``, as one row of start and ids
+    for each shard that holds some."""
+    ship_package(spark)
+    shards = spark.read.parquet(path)
+    starts = _part_starts(shards)
+    # The parts that reach into the range, each with what it has before the range.
+    parts = [p for p, q in zip(starts, [*list(starts.values())[1:], end]) if starts[p] < end and q >= start]
+    within = reduce(lambda a, b: a | b, ((F.col("part") == p) & (F.col("first") < end - starts[p])
+                                         & (F.col("first") + F.col("n_tokens") > start - starts[p]) for p in parts), F.lit(False))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            before = starts[row.column("part")[0].as_py()] + row.column("first")[0].as_py()
+            ids = decompress_span(*_grammar(row), max(start - before, 0), end - before)
+            yield pa.RecordBatch.from_arrays([pa.array([max(start, before)], pa.int64()), pa.array([ids.astype("<u4").tobytes()])],
+                                             names=["start", "ids"])
+
+    return shards.filter(within).mapInArrow(unpack, "start long, ids binary")
+
+
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     """Documents of shards: doc_id, start (all ids before it), n_tokens and
     ids (little-endian unsigned 32-bit)."""
     ship_package(spark)
     shards = spark.read.parquet(path)
-    # One figure for each part, that is for each task that wrote shards.
-    totals = sorted(shards.groupBy("part").agg(F.sum("n_tokens")).collect())
-    starts = dict(zip([p for p, _ in totals], np.cumsum([0, *(n for _, n in totals)]).tolist()))
+    starts = _part_starts(shards)
     key = shards.schema["doc_ids"].dataType.elementType
     schema = T.StructType([T.StructField("doc_id", key), T.StructField("start", T.LongType()),
                            T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
@@ -194,10 +310,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 value = lambda name: row.column(name)[0]
-                rules = np.frombuffer(value("rules").as_buffer(), "<u4").reshape(-1, 2)
-                ids = decompress(np.frombuffer(value("symbols").as_buffer(), "<u4"), rules,
-                                 np.frombuffer(value("lengths").as_buffer(), "<u4").astype(np.int64),
-                                 value("first_rule").as_py())
+                ids = decompress(*_grammar(row))
                 sizes = value("doc_tokens").values.to_numpy()
                 ends = np.cumsum(sizes)
                 bounds = np.concatenate(([0], ends)).astype(np.int32) * 4

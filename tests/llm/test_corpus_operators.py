@@ -23,7 +23,8 @@ from linkweave.llm.packing import pack_pieces, plan_sequences, token_pieces
 from linkweave.llm.quality_rules import COUNTS, keeps, learn_rules, text_statistics
 from linkweave.llm.repeated_passages import remove_repeated_passages
 from linkweave.llm.token_counts import MARK, count_tokens, unigram_pieces
-from linkweave.llm.token_shards import compress, decompress, read_token_shards, rule_lengths, write_token_shards
+from linkweave.llm.token_shards import (compress, decompress, decompress_span, read_documents, read_token_range, read_token_shards,
+                                         rule_lengths, write_token_shards)
 from linkweave.llm.tokens import vocabulary_definition
 from linkweave.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -102,6 +103,14 @@ def test_shards_round_trip(spark, odd, definition, encode, scratch):
     ids = [r.doc_id for r in found if r.doc_id is not None]
     assert ids == sorted(ids)
 
+    some = sorted(set(ids))[1::2]
+    alone = read_documents(spark, f"{scratch}/shards", [*some, None, -5]).collect()
+    assert Counter((r.doc_id, bytes(r.ids)) for r in alone) == Counter({k: n for k, n in want.items() if k[0] in some})
+    corpus = b"".join(bytes(r.ids) for r in found)
+    for begin, end in ((0, start), (7, 8), (start // 3, start // 2), (start - 2, start + 9), (5, 5)):
+        pieces = read_token_range(spark, f"{scratch}/shards", begin, end).orderBy("start").collect()
+        assert b"".join(bytes(r.ids) for r in pieces) == corpus[4 * begin:4 * end]
+
 
 def test_grammar_leaves_no_pair_that_pays():
     rng = np.random.default_rng(11)
@@ -110,6 +119,9 @@ def test_grammar_leaves_no_pair_that_pays():
     ids, ends = np.concatenate(parts).astype(np.uint32), np.cumsum([len(x) for x in parts])
     symbols, symbol_ends, rules = compress(ids, ends, 1000)
     assert (decompress(symbols, rules, rule_lengths(rules, 1000), 1000) == ids).all()
+    grammar = symbols, rules, rule_lengths(rules, 1000), 1000
+    for begin, end in ((0, None), (0, 1), (6001, 6003), (6100, 9000), (len(ids) - 1, len(ids) + 5), (9, 9)):
+        assert (decompress_span(*grammar, begin, end) == ids[begin:end]).all()
     uses = Counter()
     for begin, end in zip([0, *symbol_ends], symbol_ends):
         own, last = symbols[begin:end].tolist(), None
