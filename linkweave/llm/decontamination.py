@@ -7,8 +7,12 @@ edit distance becomes a small Hamming distance.  Sampling a few steps of each
 walk gives keys that close sequences share, and several walks and samples reach
 the recall wanted.  An exact edit distance follows.
 
-Within the allowed edits every item keeps a run of up to three words.  Where a
-document has such a run, the run's places in the items tell where an item that
+After an edit, walks meet again later and later, so long items are cut into
+pieces, each with keys of its own.  One of them has no more than its share of the
+edits, and with edits all over an item every piece is another chance to find it.
+
+Within the allowed edits that piece keeps a run of up to three words.  Where a
+document has such a run, the run's places in the pieces tell where a piece that
 holds it may begin, give or take the allowed edits.  A window begins at each of
 these words.
 """
@@ -32,6 +36,8 @@ WALKS, SAMPLES, STEPS_A_SAMPLE = 6, 6, 3
 #: Items are compared in blocks of so many, each sent to all tasks.
 ITEMS_A_BLOCK = 20_000
 RUN = 3
+#: The most words of an item that one walk covers.
+PIECE_WORDS = 32
 #: Windows that are embedded at a time.
 _WINDOWS = 4096
 _DRAW = np.random.default_rng(4)
@@ -121,21 +127,27 @@ class _Items:
                 if first[i + 1] > first[i]:
                     self.ids.append(ids[begin + i])
                     self.words.append(words[first[i]:first[i + 1]])
-        sizes = np.array([len(x) for x in self.words], np.int64)
-        self.classes = sorted({_size_class(n) for n in sizes.tolist()})
+        item_sizes = np.array([len(x) for x in self.words], np.int64)
         flat = np.concatenate(self.words) if self.words else np.empty(0, np.uint64)
+        self.edits = _allowed(item_sizes)
+        # Pieces of an item are as even as can be.
+        count = -(-item_sizes // PIECE_WORDS)
+        self.item, number = _each(np.zeros_like(count), count, np.arange(len(count)))
+        self.offset = number * item_sizes[self.item] // count[self.item]
+        sizes = (number + 1) * item_sizes[self.item] // count[self.item] - self.offset
+        self.classes = sorted({_size_class(n) for n in sizes.tolist()})
         ends = np.cumsum(sizes)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        self.edits = _allowed(sizes)
+        edits = self.edits[self.item] // count[self.item]
         # The edits leave a run of this length, wherever they are.
-        kept = np.minimum(-(-(sizes - self.edits) // (self.edits + 1)), RUN)
+        kept = np.minimum(-(-(sizes - edits) // (edits + 1)), RUN)
         self.lengths = np.unique(kept).tolist()
         runs, places = [flat], [np.empty((0, 2), np.int64)]
         for length in self.lengths:
             run = _runs(flat, text, length)
             at = np.flatnonzero((run != 0) & (kept[text[:len(run)]] == length))
             runs.append(run[at])
-            places.append(np.stack((at - (ends - sizes)[text[at]], self.edits[text[at]]), 1))
+            places.append(np.stack((at - (ends - sizes)[text[at]], edits[text[at]]), 1))
         runs, places = np.concatenate(runs[1:] or runs), np.concatenate(places)
         order = np.lexsort((-places[:, 1], places[:, 0], runs))
         runs, places = runs[order], places[order]
@@ -149,7 +161,7 @@ class _Items:
         self.distinct = [frozenset(x.tolist()) for x in self.words]
         keys, owner = [], []
         if len(flat):
-            found = walk_keys(flat, ends - sizes, ends, self.classes)
+            found = walk_keys(flat, ends - sizes, np.cumsum(item_sizes)[self.item], self.classes)
             for i, n in enumerate(sizes.tolist()):
                 own = found[self.classes.index(_size_class(n)), i]
                 keys.append(own)
@@ -161,14 +173,14 @@ class _Items:
         self._key_slots[self.keys >> np.uint64(42)] = True
 
     def sharing(self, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows, by their starts, and the items that share a key with them."""
+        """Windows, by their starts, and the pieces that share a key with them."""
         at = np.nonzero(self._key_slots[keys >> np.uint64(42)])
         keys = keys[at]
         start, at = _each(np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right"), starts[at[1]])
         return start, self.owner[at]
 
     def starts(self, words: np.ndarray, first: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """The words of texts at which an item may begin."""
+        """The words of texts at which a piece may begin."""
         change = np.zeros(len(words) + 1, np.int64)
         for length in self.lengths:
             run = _runs(words, text, length)
@@ -209,8 +221,9 @@ def _find(items: _Items, words: np.ndarray, first: np.ndarray):
     pairs = [np.empty(0, np.int64)]
     for i in range(0, len(starts), _WINDOWS):
         some = starts[i:i + _WINDOWS]
-        start, item = items.sharing(walk_keys(words, some, first[text[some] + 1], items.classes), some)
-        pairs.append(np.unique(start * count + item))
+        start, piece = items.sharing(walk_keys(words, some, first[text[some] + 1], items.classes), some)
+        start = np.maximum(start - items.offset[piece], first[text[start]])
+        pairs.append(np.unique(start * count + items.item[piece]))
     done: dict[tuple[int, int], int] = {}
     for start, i in zip(*(x.tolist() for x in np.divmod(np.concatenate(pairs), max(count, 1)))):
         own = int(text[start])
@@ -224,6 +237,10 @@ def _find(items: _Items, words: np.ndarray, first: np.ndarray):
         if len(items.distinct[i].difference(nearby.tolist())) > most:
             continue
         edits, begin, end = best_match(item, nearby)
+        if 0 < edits <= most:
+            # ``start`` was an estimate, so the passage may go on behind ``nearby``.
+            low, high = max(low + begin - most, before), min(low + begin + len(item) + 2 * most, int(first[own + 1]))
+            edits, begin, end = best_match(item, words[low:high])
         if edits <= most:
             done[own, i] = low + end
             yield own, i, edits, low + begin, low + end

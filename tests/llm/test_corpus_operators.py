@@ -358,3 +358,20 @@ def test_time_grows_with_the_page_only(tag):
     started = time.process_time()
     main_text(f"{tag}word " * 100_000, default_tree())
     assert time.process_time() - started < 20
+
+
+@pytest.mark.parametrize("size", [10, 40, 100, 200, 400])
+def test_edited_items_of_every_length_are_found(spark, size):
+    rng = random.Random(size)
+    items = [words(rng, size, 2000) for _ in range(60)]
+    texts = []
+    for item in items:
+        edited = list(item)
+        for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+            edited[at:at + 1] = rng.choice([["new"], ["new", edited[at]], []])
+        texts.append(" ".join(words(rng, 50, 2000) + edited + words(rng, rng.randrange(90), 2000)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = find_benchmark_passages(docs, benchmark).collect()
+    assert all(r.doc_id == r.item_id and r.edits <= size // 5 for r in found)
+    assert len(found) >= 0.95 * len(items)
