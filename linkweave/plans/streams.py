@@ -24,7 +24,7 @@ def _run(spark: SparkSession, source: str, schema, root: str, transform, bytes_p
     query = J.run_stream(spark, source, schema, f"{root}/result", f"{root}/checkpoint", transform,
                          bytes_per_batch=bytes_per_batch, value=value, stateful=stateful)
     query.awaitTermination()
-    return J.read_result(spark, f"{root}/result")
+    return J.read_result(spark, f"{root}/result", value)
 
 
 def stream_link_counts(spark: SparkSession, folder: str, root: str | None = None,

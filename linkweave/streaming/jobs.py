@@ -2,17 +2,17 @@
 
 All jobs read Parquet files as they land (``readStream``), with progress in a
 checkpoint under the shared checkpoint folder, and write through
-``foreachBatch`` into a table with one row per key:
-
-* each micro-batch is merged into the table and gives its next version, a
-  folder named for the batch; late rows simply land in a later batch, so no
-  watermark is needed and no row is dropped for lateness;
-* a batch replayed after a failure finds its version complete and changes
-  nothing, or merges into the version before it once more;
+``foreachBatch`` into a table that gives one row per key:
+
+* each micro-batch writes only its own sums, in a folder named for the batch;
+  late rows simply land in a later batch, so no watermark is needed and no row
+  is dropped for lateness;
+* every eighth batch merges the last eight folders into one, every 64th the
+  last eight of those, and so on: a row is rewritten a few times however many
+  batches follow, and a reader adds up few folders;
+* a batch replayed after a failure finds its folder complete and changes
+  nothing; a merge that stopped half way only leaves more folders to read;
 * a restart resumes from the checkpoint's last committed offset.
-
-The table is as large as its keys, not as the input; larger batches merge it
-less often.
 """
 
 from __future__ import annotations
@@ -44,37 +44,59 @@ SAVED_COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def _versions(spark: SparkSession, output: str) -> dict[int, str]:
-    """The complete versions of a result table: batch number to folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/*/_SUCCESS")
+#: How many folders of a result table are merged into one.
+MERGED_TOGETHER = 8
+
+
+def _folders(spark: SparkSession, output: str) -> dict[tuple[int, int], str]:
+    """The complete folders of a result table by their first and last batch."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/*-*-*/_SUCCESS")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
     folders = [status.getPath().getParent().toString() for status in found]
-    return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+    return {tuple(map(int, folder.rsplit("/", 1)[1].split("-")[:2])): folder for folder in folders}
+
+
+def _covering(folders: dict[tuple[int, int], str], first: int = 0, last: int | None = None) -> list[str]:
+    """The fewest folders that hold each batch from ``first`` to ``last`` once."""
+    chosen = []
+    for begin, end in sorted(folders, key=lambda x: (x[0], -x[1])):
+        if begin >= first and (last is None or end <= last):
+            chosen.append(folders[begin, end])
+            first = end + 1
+    return chosen
 
 
 def _merge(parts: DataFrame, value: str) -> DataFrame:
     return parts.groupBy(*[c for c in parts.columns if c != value]).agg(F.sum(value).cast("long").alias(value))
 
 
-def _batch_merger(output: str, transform: Callable[[DataFrame], DataFrame], value: str):
-    written: list[str] = []
+def _batch_writer(output: str, transform: Callable[[DataFrame], DataFrame], value: str):
+    made: set[str] = set()
+    replaced: list[str] = []
+
+    def save(rows: DataFrame, first: int, last: int) -> None:
+        target = f"{output}/{first}-{last}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(target)
+        made.add(target.rsplit("/", 1)[1])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = _versions(spark, output)
-        if batch_id in versions:
-            return
-        rows = transform(batch)
-        earlier = [b for b in versions if b < batch_id]
-        if earlier:
-            rows = _merge(spark.read.parquet(versions[max(earlier)]).unionByName(rows), value)
-        target = f"{output}/{batch_id}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(target)
-        written.append(target)
-        # The version before stays for those who read it now.
-        if len(written) > 2:
-            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        if not any(first <= batch_id <= last for first, last in _folders(spark, output)):
+            save(transform(batch), batch_id, batch_id)
+        size, merged = MERGED_TOGETHER, []
+        while (batch_id + 1) % size == 0:
+            first, folders = batch_id + 1 - size, _folders(spark, output)
+            if (first, batch_id) not in folders:
+                parts = _covering(folders, first, batch_id)
+                save(_merge(spark.read.parquet(*parts), value), first, batch_id)
+                merged += made.intersection(part.rsplit("/", 1)[1] for part in parts)
+            size *= MERGED_TOGETHER
+        if merged:
+            # Those who read the table now may still need the folders merged just now, so earlier ones go.
+            for name in replaced:
+                old = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/{name}")
+                old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+            replaced[:] = merged
     return write
 
 
@@ -100,19 +122,20 @@ def run_stream(spark: SparkSession, source: str, schema: T.StructType, output: s
     stream = reader.parquet(source)
     if stateful is not None:
         stream = stateful(stream)
-    writer = (stream.writeStream.foreachBatch(_batch_merger(output, transform, value))
+    writer = (stream.writeStream.foreachBatch(_batch_writer(output, transform, value))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
 
 
-def read_result(spark: SparkSession, output: str) -> DataFrame:
-    """The latest version of a stream's table."""
-    versions = _versions(spark, output)
-    if not versions:
+def read_result(spark: SparkSession, output: str, value: str = "count") -> DataFrame:
+    """A stream's table: the sum of ``value`` for each key over all batches so far."""
+    folders = _covering(_folders(spark, output))
+    if not folders:
         raise ValueError(f"no batch has been written to {output}")
-    return spark.read.parquet(versions[max(versions)])
+    rows = spark.read.parquet(*folders)
+    return rows if len(folders) == 1 else _merge(rows, value)
 
 
 def link_counts_of_fetches(batch: DataFrame) -> DataFrame:

@@ -100,11 +100,28 @@ def test_stream_restart_neither_loses_nor_doubles(spark, scratch, data_root):
     assert got == expected
     assert second.lastProgress["batchId"] >= 3
     assert S.read_result(spark, out).groupBy("link").count().filter("count > 1").isEmpty()
-    # A replay of the last batch finds it merged already.
-    S._batch_merger(out, S.line_counts, "count")(lines, second.lastProgress["batchId"])
+    # A replay of the last batch finds it written already.
+    S._batch_writer(out, S.line_counts, "count")(lines, second.lastProgress["batchId"])
     assert {r.link: r["count"] for r in S.read_result(spark, out).collect()} == expected
 
 
+def test_batches_write_their_own_rows_and_merge_now_and_then(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "MERGED_TOGETHER", 2)
+    out = f"{scratch}/out"
+    batches = [spark.createDataFrame([(f"k{i % 3}",), ("all",)], "value string") for i in range(11)]
+    write = S._batch_writer(out, S.line_counts, "count")
+    for i, batch in enumerate(batches):
+        write(batch, i)
+        got = {r.link: r["count"] for r in S.read_result(spark, out).collect()}
+        assert got == {"all": i + 1} | {f"k{k}": len(range(k, i + 1, 3)) for k in range(min(i + 1, 3))}
+    folders = S._folders(spark, out)
+    assert len(S._covering(folders)) == 3  # batches 0 to 7, 8 to 9 and 10
+    assert spark.read.parquet(folders[10, 10]).count() == 2
+    # Replayed by a restarted job, a batch that lies in a merged folder changes nothing.
+    S._batch_writer(out, S.line_counts, "count")(batches[9], 9)
+    assert S.read_result(spark, out).filter("link = 'all'").first()["count"] == 11
+
+
 def test_stream_upsert_applies_each_saved_row_once(spark, scratch, data_root):
     saved = spark.read.parquet(f"{data_root}/odd/saved_counts.parquet")
     source, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
