@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from linkweave.operators.counts import diff_counts
 from linkweave.operators.fetch import FETCHED_SCHEMA, fetch_pages, http_fetcher
 from linkweave.operators.fetchlog import route_fetches
 from linkweave.sinks import jdbc as J
@@ -133,3 +134,10 @@ def test_stream_upsert_applies_each_saved_row_once(spark, scratch, data_root):
     expected = {r.link: r.c for r in saved.select("run_id", "link", "count").distinct()
                 .groupBy("link").agg(F.sum("count").alias("c")).collect()}
     assert got == expected
+
+
+def test_diff_counts_as_set_and_as_multiset(spark):
+    expected = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 3)], "link string, count int")
+    actual = spark.createDataFrame([(1, "a"), (3, None), (9, "z")], "count long, link string")
+    assert diff_counts(expected, actual).collect() == [("b", 2)]
+    assert sorted(map(tuple, diff_counts(expected, actual, distinct=False).collect()), key=str) == [("a", 1), ("b", 2), (None, 3)]
