@@ -1,6 +1,7 @@
 """Stored link files: one for every page, so the cost lies in their number."""
 
 from linkweave.sinks.linkfiles import write_link_lines
+from linkweave.sources import linkfiles as files
 
 
 def stage_sizes(spark, group, action):
@@ -24,3 +25,27 @@ def page_lines(spark, pages=60):
 def test_small_link_files_are_written_by_many_tasks(spark, scratch):
     _, sizes = stage_sizes(spark, "write-files", lambda: write_link_lines(page_lines(spark), f"{scratch}/files"))
     assert max(sizes) >= 8
+
+
+def test_link_files_are_listed_by_few_tasks(spark, scratch):
+    write_link_lines(page_lines(spark), f"{scratch}/files")
+    rows, sizes = stage_sizes(spark, "read-files", lambda: files.read_link_files_numbered(spark, f"{scratch}/files").collect())
+    assert sorted((r.file, r.pos, r.link) for r in rows) == sorted(tuple(r) for r in page_lines(spark).collect())
+    assert max(sizes) <= 8
+
+
+def test_long_files_are_read_in_ranges(spark, scratch, monkeypatch):
+    texts = {"a": "one\r\ntwo\rthree\n\n x \nlast", "b": "", "c": "\n", "d": "0123456789\n" * 5 + "é" * 30}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    expected = ["one", "two", "three", "", " x ", "last", "", *["0123456789"] * 5, "é" * 30]
+    assert sorted(r.link for r in files.read_link_lines(spark, scratch).collect()) == sorted(expected)
+    text, found = (texts["a"] + "\n" + texts["d"]).encode(), []
+    with open(f"{scratch}/e", "wb") as out:
+        out.write(text)
+    monkeypatch.setattr(files, "RANGE_BYTES", 11)
+    for start in range(0, len(text) + 1, 11):
+        ranges = files.pa.RecordBatch.from_pylist([{"uri": f"file:{scratch}/e", "path": None, "start": start}])
+        found += [v for b in files._read_ranges(iter([ranges])) for v in b.column(3).to_pylist()]
+    assert found == text.split(b"\n")
