@@ -79,4 +79,4 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def file_page_key(col: str = "file_path") -> F.Column:
     """The page key of a stored link file: the last '/'-separated segment."""
-    return F.regexp_extract(F.col(col), r"([^/]*)$", 1)
+    return F.substring_index(F.col(col), "/", -1)

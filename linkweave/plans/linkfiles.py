@@ -133,7 +133,7 @@ def write_link_lines(spark: SparkSession, folder: str, export: str | None = None
     target = export or scratch_path(spark, "page-files")
     write_lines(keyed, target).write.mode("errorifexists").parquet(
         set_aside or scratch_path(spark, "lines-set-aside"))
-    names = keyed.select("page_key").distinct()
+    names = _lines(spark, folder).select(LF.file_page_key("file_path").alias("page_key")).distinct()
     named = names.select("page_key", file_name_for(F.col("page_key")).alias("file"))
     back = read_link_files_numbered(spark, target)
     return back.join(named, "file").select("page_key", "pos", "link")

@@ -1,5 +1,8 @@
 """Stored link files: one for every page, so the cost lies in their number."""
 
+import time
+
+from linkweave.operators.linkfiles import file_page_key
 from linkweave.sinks.linkfiles import write_link_lines
 from linkweave.sources import linkfiles as files
 
@@ -49,3 +52,10 @@ def test_long_files_are_read_in_ranges(spark, scratch, monkeypatch):
         ranges = files.pa.RecordBatch.from_pylist([{"uri": f"file:{scratch}/e", "path": None, "start": start}])
         found += [v for b in files._read_ranges(iter([ranges])) for v in b.column(3).to_pylist()]
     assert found == text.split(b"\n")
+
+
+def test_page_key_of_a_long_path_is_found_at_once(spark):
+    path = spark.range(1).selectExpr("concat(repeat('x', 400000), '/key') AS file_path")
+    start = time.time()
+    assert path.select(file_page_key("file_path")).first()[0] == "key"
+    assert time.time() - start < 10
