@@ -182,3 +182,18 @@ def test_anchor_extraction_matches_html_parser_on_fetched_pages(spark, data_root
         if got.get(fid, []) != expected:
             mismatches.append(fid)
     assert not mismatches, mismatches[:5]
+
+
+def test_page_rank_steps_broadcast_nothing(spark, monkeypatch):
+    plans, cut = [], G._cut
+
+    def record(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(G, "_cut", record)
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "url string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c")], "src_url string, dst_url string")
+    ranks = {r.url: r["rank"] for r in G.page_rank(nodes, edges, tolerance=1e-3).collect()}
+    assert set(ranks) == {"a", "b", "c"} and abs(sum(ranks.values()) - 1) < 1e-9
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans[1:])
