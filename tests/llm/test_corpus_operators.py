@@ -23,8 +23,8 @@ from linkweave.llm.packing import pack_pieces, plan_sequences, token_pieces
 from linkweave.llm.quality_rules import COUNTS, keeps, learn_rules, text_statistics
 from linkweave.llm.repeated_passages import remove_repeated_passages
 from linkweave.llm.token_counts import MARK, count_tokens, unigram_pieces
-from linkweave.llm.token_shards import (compress, decompress, decompress_span, read_documents, read_token_range, read_token_shards,
-                                         rule_lengths, write_token_shards)
+from linkweave.llm.token_shards import (compress, compress_words, decompress, decompress_span, read_documents, read_token_range,
+                                        read_token_shards, rule_lengths, write_token_shards)
 from linkweave.llm.tokens import vocabulary_definition
 from linkweave.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -132,6 +132,18 @@ def test_grammar_leaves_no_pair_that_pays():
     assert max(uses.values()) < 4
 
 
+def test_words_are_compressed_once_for_all_their_uses():
+    # One word of 64 ids, used 50 times, and one without ids, in documents of ten words and an empty one.
+    ids, counts = np.arange(64, dtype=np.uint32), np.array([64, 0])
+    codes, ends = np.tile([0, 1], 50), np.array([0, *range(10, 101, 10)])
+    symbols, symbol_ends, rules = compress_words(ids, counts, codes, ends, 1000)
+    lengths = rule_lengths(rules, 1000)
+    assert (decompress(symbols, rules, lengths, 1000) == np.tile(ids, 50)).all()
+    assert lengths.max() >= 64 and len(rules) <= 66
+    for begin, end in zip([0, *symbol_ends], symbol_ends):
+        assert decompress(symbols[begin:end], rules, lengths, 1000).tolist() == (np.tile(ids, 5).tolist() if end else [])
+
+
 def brute_components(rows, size, percent):
     sets, parent = {}, {}
     for i, text in rows:
